@@ -30,10 +30,12 @@ def _ai(logs: DataFrame) -> DataFrame:
     return logs.filter(F.col("is_ai_bot") == 1)
 
 
-def bot_summary(logs: DataFrame, as_of=None, days=None, names=("access_count", "unique_pages")) -> DataFrame:
+def bot_summary(
+    logs: DataFrame, as_of=None, days=None, names=("access_count", "unique_pages"), ordered: bool = True
+) -> DataFrame:
     """Per AI crawler: rows, distinct pages, first and last seen; most active first."""
     hits, pages = names
-    return (
+    out = (
         _ai(within_window(logs, as_of, days))
         .groupBy("bot_name")
         .agg(
@@ -42,8 +44,8 @@ def bot_summary(logs: DataFrame, as_of=None, days=None, names=("access_count", "
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),
         )
-        .orderBy(F.col(hits).desc(), F.col("bot_name").asc_nulls_first())
     )
+    return out.orderBy(F.col(hits).desc(), F.col("bot_name").asc_nulls_first()) if ordered else out
 
 
 def bot_summary_7d(logs: DataFrame, as_of=None, days=7) -> DataFrame:
