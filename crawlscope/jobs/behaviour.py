@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from crawlscope.jobs import REPORT_AS_OF
 from crawlscope.operators import behaviour as B
+from crawlscope.operators import learning
 from crawlscope.session import use_utc
 from crawlscope.sources.logs import read_access_logs
 
@@ -47,3 +48,7 @@ def week_over_week_bot_hits(spark, folder):
 
 def log_quality_audit(spark, folder):
     return B.log_quality_audit(_logs(spark, folder))
+
+
+def learned_bot_detector(spark, folder):
+    return learning.learned_bot_detector(_logs(spark, folder))
