@@ -52,3 +52,7 @@ def log_quality_audit(spark, folder):
 
 def learned_bot_detector(spark, folder):
     return learning.learned_bot_detector(_logs(spark, folder))
+
+
+def bot_status_mix(spark, folder):
+    return B.bot_status_mix(_logs(spark, folder))

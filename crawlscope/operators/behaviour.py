@@ -242,3 +242,25 @@ def log_quality_audit(logs: DataFrame, max_len: int = 500) -> DataFrame:
     counts = logs.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in checks.items()])
     stack = ", ".join(f"'{n}', `{n}`" for n in LOG_RULES)
     return counts.selectExpr(f"stack({len(LOG_RULES)}, {stack}) AS (rule, violations)")
+
+
+def bot_status_mix(logs: DataFrame) -> DataFrame:
+    """Per AI crawler: hits by status class (2xx, 3xx, 4xx, 5xx, none) and the
+    share of its hits that failed (4xx or 5xx), to spot crawlers stuck on
+    dead links."""
+    s = F.col("status_code")
+    klass = (
+        F.when(s.isNull(), "none")
+        .when(s.between(200, 299), "2xx")
+        .when(s.between(300, 399), "3xx")
+        .when(s.between(400, 499), "4xx")
+        .when(s.between(500, 599), "5xx")
+        .otherwise("other")
+    )
+    counts = logs.filter(F.col("is_ai_bot") == 1).withColumn("_k", klass).groupBy("bot_name").agg(
+        F.count(F.lit(1)).alias("hits"),
+        *[F.count_if(F.col("_k") == k).alias(f"status_{k}") for k in ("2xx", "3xx", "4xx", "5xx", "none")],
+    )
+    return counts.withColumn(
+        "failed_share", (F.col("status_4xx") + F.col("status_5xx")).cast("double") / F.col("hits").cast("double")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlscope.functions.columns import ntz, window_cutoff
+from crawlscope.operators.content import published
 from crawlscope.session import ensure_checkpoint_dir
 
 # A Markdown link to a site path: '](P)', '](P#...)' or '](P?...)'.
@@ -80,3 +81,26 @@ def crawler_coverage_gaps(docs: DataFrame, logs: DataFrame, as_of=None, bot: str
             F.coalesce(F.col("fetches_14d"), F.lit(0)).cast("long").alias("fetches_14d"),
         )
     )
+
+
+def publication_to_first_crawl(docs: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per document and AI crawler: the publication date, the crawler's first
+    fetch, and the whole days between them (negative when the page was
+    fetched before its stated date).
+
+    Fetches are reduced to one row per (crawler, page) before the join.
+    """
+    first = (
+        logs.filter(F.col("is_ai_bot") == 1)
+        .select("bot_name", F.regexp_extract("url_path", r"^[^?#]*", 0).alias("path"), "timestamp")
+        .groupBy("bot_name", "path")
+        .agg(F.min("timestamp").alias("first_fetch"))
+    )
+    pages = docs.select("path", published(F.col("markdown")).alias("published"))
+    return pages.join(first, "path").select(
+        "path",
+        "bot_name",
+        "published",
+        "first_fetch",
+        F.datediff(F.to_date("first_fetch"), F.try_to_date(F.col("published"), "yyyy-MM-dd")).alias("days_to_first_fetch"),
+    )
