@@ -82,29 +82,37 @@ def store_exists(spark: SparkSession, store: str) -> bool:
     return fs.exists(path)
 
 
-def new_rows_only(spark: SparkSession, rows: DataFrame, store: str) -> DataFrame:
+def new_rows_only(spark: SparkSession, rows: DataFrame, store: str, same_day_ids: bool = False) -> DataFrame:
     """Rows whose id is not yet in the store (each id once).
 
-    Only the id column of the store is scanned. The ids found are a semi-join
-    of the store against the incoming ids; adaptive execution broadcasts the
-    incoming side when its measured size is small and sort-merges otherwise.
+    Only the id column of the store is scanned, and the incoming ids drive a
+    semi-join against it: adaptive execution broadcasts the incoming side
+    when its measured size is small and sort-merges otherwise. With
+    `same_day_ids` (a request id always carries the same timestamp, so it can
+    only be stored in its own day), only the day partitions of the incoming
+    rows are read; their dates are few, bounded by the calendar.
     """
     rows = rows.dropDuplicates(["id"])
     if not store_exists(spark, store):
         return rows
-    stored_ids = read_log_store(spark, store).select("id")
-    seen = stored_ids.join(rows.select("id"), "id", "left_semi")
+    stored = read_log_store(spark, store)
+    if same_day_ids:
+        days = [r["day"] for r in rows.select("day").distinct().collect()]
+        if not days:
+            return rows
+        stored = stored.filter(F.col("day").isin(days))
+    seen = stored.select("id").join(rows.select("id"), "id", "left_semi")
     return rows.join(seen, "id", "left_anti")
 
 
-def append_new_rows(spark: SparkSession, rows: DataFrame, store: str) -> int:
+def append_new_rows(spark: SparkSession, rows: DataFrame, store: str, same_day_ids: bool = False) -> int:
     """Idempotent append: write only ids not already stored; returns rows written.
 
     The new rows are checkpointed first so that the count and the write see
     the same rows even if the store changes in between.
     """
     ensure_checkpoint_dir(spark)
-    fresh = new_rows_only(spark, rows.select(*STORED_COLUMNS), store).checkpoint(eager=True)
+    fresh = new_rows_only(spark, rows.select(*STORED_COLUMNS), store, same_day_ids).checkpoint(eager=True)
     n = fresh.count()
     if n:
         write_log_rows(fresh, store)

@@ -30,7 +30,8 @@ from pyspark.sql.streaming import StreamingQuery
 from crawlscope.operators import ingest as E
 from crawlscope.operators import reports
 from crawlscope.operators.flags import polling
-from crawlscope.sources.logs import new_rows_only, read_log_store, store_exists, write_log_rows
+from crawlscope.session import ensure_checkpoint_dir
+from crawlscope.sources.logs import new_rows_only, read_log_store, write_log_rows
 from crawlscope.sources.schemas import RAW_REQUEST_SCHEMA, STORED_COLUMNS
 
 
@@ -81,6 +82,7 @@ def _overwrite_days(frame: DataFrame, path: str) -> None:
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: StreamTables) -> None:
     """Process one micro-batch idempotently (see the module notes)."""
+    ensure_checkpoint_dir(spark)
     quarantined = E.quarantine_reason(batch).withColumn("batch_id", F.lit(batch_id))
     (
         quarantined.write.mode("overwrite")
@@ -89,16 +91,11 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: S
         .parquet(tables.quarantine)
     )
 
-    rows = E.ingest_requests(batch)
+    rows = E.ingest_requests(batch).checkpoint(eager=True)
     days = [r["day"] for r in rows.select("day").distinct().collect()]
     if not days:
         return
-    if store_exists(spark, tables.log):
-        stored = read_log_store(spark, tables.log).filter(F.col("day").isin(days))
-        seen = stored.select("id").join(rows.select("id"), "id", "left_semi")
-        fresh = rows.join(seen, "id", "left_anti")
-    else:
-        fresh = new_rows_only(spark, rows, tables.log)
+    fresh = new_rows_only(spark, rows, tables.log, same_day_ids=True)
     write_log_rows(fresh.select(*STORED_COLUMNS), tables.log)
 
     touched = read_log_store(spark, tables.log).filter(F.col("day").isin(days))
