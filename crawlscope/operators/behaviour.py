@@ -18,6 +18,7 @@ from crawlscope.functions.columns import ntz, week_start, window_cutoff
 from crawlscope.functions.sequence import exact_group_median, number_within_groups, with_previous
 from crawlscope.operators.flags import audience, categorize_referrers, polling, scanner_noise
 from crawlscope.operators.ingest import ai_bot_name
+from crawlscope.session import ensure_checkpoint_dir
 
 
 def _day(logs: DataFrame):
@@ -116,8 +117,15 @@ def scanner_sweeps(logs: DataFrame, gap_minutes: int = 30, min_paths: int = 5) -
         "timestamp",
         F.floor(F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), F.col("timestamp")) / F.lit(gap_us)).alias("bucket"),
     )
-    buckets = probes.groupBy("ip_hash", "bucket").agg(
-        F.min("timestamp").alias("b_first"), F.max("timestamp").alias("b_last"), F.count(F.lit(1)).alias("b_rows")
+    # One aggregate of the probes per (client, bucket, path) feeds both the
+    # bucket summary and the final counts; it is checkpointed so the log (and
+    # the denylist on every row) is evaluated once.
+    ensure_checkpoint_dir(logs.sparkSession)
+    per_path = probes.groupBy("ip_hash", "bucket", "url_path").agg(
+        F.min("timestamp").alias("p_first"), F.max("timestamp").alias("p_last"), F.count(F.lit(1)).alias("p_rows")
+    ).checkpoint(eager=True)
+    buckets = per_path.groupBy("ip_hash", "bucket").agg(
+        F.min("p_first").alias("b_first"), F.max("p_last").alias("b_last")
     )
     by_client = Window.partitionBy("ip_hash").orderBy("bucket")
     prev_last = F.lag("b_last").over(by_client)
@@ -127,21 +135,22 @@ def scanner_sweeps(logs: DataFrame, gap_minutes: int = 30, min_paths: int = 5) -
         | (prev_bucket < F.col("bucket") - 1)
         | (F.timestamp_diff("MICROSECOND", prev_last, F.col("b_first")) > F.lit(gap_us))
     )
-    sweep_of_bucket = buckets.withColumn("_start", F.when(starts, F.col("b_first"))).withColumn(
-        "sweep_start",
-        F.last("_start", ignorenulls=True).over(by_client.rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    sizes = sweep_of_bucket.groupBy("ip_hash", "sweep_start").agg(
-        F.max("b_last").alias("sweep_end"), F.sum("b_rows").cast("long").alias("requests")
-    )
-    bucket_paths = probes.select("ip_hash", "bucket", "url_path").distinct()
-    paths = (
-        bucket_paths.join(sweep_of_bucket.select("ip_hash", "bucket", "sweep_start"), ["ip_hash", "bucket"])
-        .groupBy("ip_hash", "sweep_start")
-        .agg(F.count_distinct("url_path").alias("paths"))
+    sweep_of_bucket = (
+        buckets.withColumn("_start", F.when(starts, F.col("b_first")))
+        .withColumn(
+            "sweep_start",
+            F.last("_start", ignorenulls=True).over(by_client.rowsBetween(Window.unboundedPreceding, 0)),
+        )
+        .select("ip_hash", "bucket", "sweep_start")
     )
     return (
-        sizes.join(paths, ["ip_hash", "sweep_start"])
+        per_path.join(sweep_of_bucket, ["ip_hash", "bucket"])
+        .groupBy("ip_hash", "sweep_start")
+        .agg(
+            F.max("p_last").alias("sweep_end"),
+            F.sum("p_rows").cast("long").alias("requests"),
+            F.count_distinct("url_path").alias("paths"),
+        )
         .filter(F.col("paths") >= min_paths)
         .select("ip_hash", "sweep_start", "sweep_end", "requests", "paths")
     )
