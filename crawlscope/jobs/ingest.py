@@ -68,7 +68,7 @@ def ingest_requests(spark, folder):
     input to show that a re-run adds nothing, and read the store back."""
     store = run_folder(spark, "access-log")
     rows = E.ingest_requests(_raw(spark, folder))
-    append_new_rows(spark, rows, store, same_day_ids=True)
-    append_new_rows(spark, rows, store, same_day_ids=True)
+    append_new_rows(spark, rows, store, same_day_ids=True, laid_out=True)
+    append_new_rows(spark, rows, store, same_day_ids=True, laid_out=True)
     return read_log_store(spark, store)
 

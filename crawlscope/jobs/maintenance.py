@@ -54,8 +54,8 @@ def merge_into_access_log(spark, folder):
     the merge is idempotent. Stored rows are never rewritten."""
     store = _store_export(spark, folder, "merged-log")
     fresh = E.ingest_requests(read_table(spark, folder, "raw_requests"))
-    append_new_rows(spark, fresh, store)
-    append_new_rows(spark, fresh, store)
+    append_new_rows(spark, fresh, store, laid_out=True)
+    append_new_rows(spark, fresh, store, laid_out=True)
     return read_log_store(spark, store)
 
 

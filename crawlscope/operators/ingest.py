@@ -2,8 +2,9 @@
 
 Each operator is a `DataFrame -> DataFrame` transform over a table of raw
 requests (`id, timestamp, path, query, method, user_agent, referer, country,
-ip, upstream_status[, status_code]`). All of them are narrow: no shuffle is
-needed except the single de-duplication by request id in `ingest_requests`.
+ip, upstream_status[, status_code]`). All of them are narrow: the only
+shuffle is the one in `ingest_requests` that drops replayed copies and lays
+the rows out by day for writing.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crawlscope.functions import rules as R
 from crawlscope.functions.columns import balanced_or, first_match, java_regex
+from crawlscope.sources.logs import layout_by_day
 from crawlscope.sources.schemas import STORED_COLUMNS
 
 REQUIRED_FIELDS = ("timestamp", "path", "method")
@@ -220,8 +222,9 @@ def admitted(df: DataFrame) -> DataFrame:
 def ingest_requests(raw: DataFrame) -> DataFrame:
     """Captured requests to access-log rows (with `day`), each request id once.
 
-    Order: quarantine malformed rows, refuse unlogged routes and probes, drop
-    replayed copies, then label on the full agent, decide the status, hash the
-    address and cut the text fields. The one shuffle is the de-duplication.
+    Order: quarantine malformed rows, refuse unlogged routes and probes, label
+    on the full agent, decide the status, hash the address and cut the text
+    fields -- all narrow, on the map side -- then drop replayed copies in the
+    one shuffle, which also lays the rows out by day for writing.
     """
-    return enrich_requests(admitted(raw).dropDuplicates(["id"]))
+    return layout_by_day(enrich_requests(admitted(raw)), dedupe=True)

@@ -58,21 +58,37 @@ def scan_window(spark: SparkSession, store: str, as_of=None, days=None, hours=No
     return logs.filter(F.col("day") >= F.lit(cutoff.date())).filter(F.col("timestamp") >= ntz(cutoff))
 
 
-def _layout(rows: DataFrame) -> DataFrame:
-    spark = rows.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Range partitioning on (day, id) splits a hot day across tasks and keeps
-    # each task's files inside few day folders.
-    return (
-        rows.select(*STORED_COLUMNS)
-        .repartitionByRange(parts, "day", "id")
-        .sortWithinPartitions("day", "is_ai_bot", "bot_name", "timestamp")
-    )
+def layout_by_day(rows: DataFrame, dedupe: bool = False) -> DataFrame:
+    """Cluster log rows for writing: hash partitions on (day, id bucket).
+
+    A busy day is spread over as many buckets as there are shuffle
+    partitions, so no task holds a whole day and each day gets a bounded
+    number of files. With `dedupe`, repeated ids are dropped in the same
+    shuffle (a request id always falls in the day of its own timestamp, so
+    de-duplicating on (day, bucket, id) keeps each id once).
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucketed = rows.select(*STORED_COLUMNS).withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(parts)))
+    spread = bucketed.repartition(parts, "day", "_bucket")
+    if dedupe:
+        spread = spread.dropDuplicates(["day", "_bucket", "id"])
+    return spread.drop("_bucket")
+
 
+def write_log_rows(rows: DataFrame, store: str, mode: str = "append", laid_out: bool = False) -> None:
+    """Write log rows (with `day`) into a day-partitioned store.
 
-def write_log_rows(rows: DataFrame, store: str, mode: str = "append") -> None:
-    """Write log rows (with `day`) into a day-partitioned store."""
-    _layout(rows).write.mode(mode).partitionBy("day").parquet(store)
+    Rows are sorted inside each task by (day, is_ai_bot, bot_name, timestamp)
+    so Parquet row-group statistics separate crawler rows and time ranges.
+    """
+    ready = rows if laid_out else layout_by_day(rows)
+    (
+        ready.select(*STORED_COLUMNS)
+        .sortWithinPartitions("day", "is_ai_bot", "bot_name", "timestamp")
+        .write.mode(mode)
+        .partitionBy("day")
+        .parquet(store)
+    )
 
 
 def store_exists(spark: SparkSession, store: str) -> bool:
@@ -83,16 +99,16 @@ def store_exists(spark: SparkSession, store: str) -> bool:
 
 
 def new_rows_only(spark: SparkSession, rows: DataFrame, store: str, same_day_ids: bool = False) -> DataFrame:
-    """Rows whose id is not yet in the store (each id once).
+    """Rows whose id is not yet in the store (repeated incoming ids stay;
+    `layout_by_day(..., dedupe=True)` removes them in the write shuffle).
 
     Only the id column of the store is scanned, and the incoming ids drive a
-    semi-join against it: adaptive execution broadcasts the incoming side
-    when its measured size is small and sort-merges otherwise. With
-    `same_day_ids` (a request id always carries the same timestamp, so it can
-    only be stored in its own day), only the day partitions of the incoming
-    rows are read; their dates are few, bounded by the calendar.
+    semi-join against it: adaptive execution broadcasts the side it measures
+    small and sort-merges otherwise. With `same_day_ids` (a request id always
+    carries the same timestamp, so it can only be stored in its own day),
+    only the day partitions of the incoming rows are read; their dates are
+    few, bounded by the calendar.
     """
-    rows = rows.dropDuplicates(["id"])
     if not store_exists(spark, store):
         return rows
     stored = read_log_store(spark, store)
@@ -105,17 +121,25 @@ def new_rows_only(spark: SparkSession, rows: DataFrame, store: str, same_day_ids
     return rows.join(seen, "id", "left_anti")
 
 
-def append_new_rows(spark: SparkSession, rows: DataFrame, store: str, same_day_ids: bool = False) -> int:
-    """Idempotent append: write only ids not already stored; returns rows written.
+def append_new_rows(
+    spark: SparkSession, rows: DataFrame, store: str, same_day_ids: bool = False, laid_out: bool = False
+) -> int:
+    """Idempotent append: write only ids not already stored, each once;
+    returns the number of rows written.
 
-    The new rows are checkpointed first so that the count and the write see
-    the same rows even if the store changes in between.
+    Rows that `ingest_requests` produced are already de-duplicated and laid
+    out by day (`laid_out=True`), so no further shuffle is added; other rows
+    are de-duplicated in the write shuffle. The new rows are checkpointed, so
+    the count and the write see the same rows.
     """
     ensure_checkpoint_dir(spark)
-    fresh = new_rows_only(spark, rows.select(*STORED_COLUMNS), store, same_day_ids).checkpoint(eager=True)
+    fresh = new_rows_only(spark, rows.select(*STORED_COLUMNS), store, same_day_ids)
+    if not laid_out:
+        fresh = layout_by_day(fresh, dedupe=True)
+    fresh = fresh.checkpoint(eager=True)
     n = fresh.count()
     if n:
-        write_log_rows(fresh, store)
+        write_log_rows(fresh, store, laid_out=True)
     return n
 
 

@@ -32,7 +32,7 @@ from crawlscope.operators import reports
 from crawlscope.operators.flags import polling
 from crawlscope.session import ensure_checkpoint_dir
 from crawlscope.sources.logs import new_rows_only, read_log_store, write_log_rows
-from crawlscope.sources.schemas import RAW_REQUEST_SCHEMA, STORED_COLUMNS
+from crawlscope.sources.schemas import RAW_REQUEST_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: S
     if not days:
         return
     fresh = new_rows_only(spark, rows, tables.log, same_day_ids=True)
-    write_log_rows(fresh.select(*STORED_COLUMNS), tables.log)
+    write_log_rows(fresh, tables.log)
 
     touched = read_log_store(spark, tables.log).filter(F.col("day").isin(days))
     _overwrite_days(reports.daily_audience(touched, days=None), tables.daily_audience)
