@@ -1,4 +1,4 @@
-"""The admin log view: six named reports behind one parameter contract."""
+"""The admin log view: six named reports behind one set of parameter rules."""
 
 from __future__ import annotations
 
