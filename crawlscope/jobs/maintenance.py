@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from crawlscope.jobs import REPORT_AS_OF
 from crawlscope.operators import ingest as E
-from crawlscope.session import run_folder, use_utc
+from crawlscope.session import ensure_checkpoint_dir, run_folder, use_utc
 from crawlscope.sources.logs import (
     append_new_rows,
     read_access_logs as read_log_export,
@@ -53,9 +53,10 @@ def merge_into_access_log(spark, folder):
     """Upsert freshly ingested requests into the stored log; run twice to show
     the merge is idempotent. Stored rows are never rewritten."""
     store = _store_export(spark, folder, "merged-log")
-    fresh = E.ingest_requests(read_table(spark, folder, "raw_requests"))
-    append_new_rows(spark, fresh, store, laid_out=True)
-    append_new_rows(spark, fresh, store, laid_out=True)
+    ensure_checkpoint_dir(spark)
+    fresh = E.ingest_requests(read_table(spark, folder, "raw_requests")).checkpoint(eager=True)
+    append_new_rows(spark, fresh, store, deduped=True)
+    append_new_rows(spark, fresh, store, deduped=True)
     return read_log_store(spark, store)
 
 

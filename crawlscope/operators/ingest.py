@@ -3,8 +3,7 @@
 Each operator is a `DataFrame -> DataFrame` transform over a table of raw
 requests (`id, timestamp, path, query, method, user_agent, referer, country,
 ip, upstream_status[, status_code]`). All of them are narrow: the only
-shuffle is the one in `ingest_requests` that drops replayed copies and lays
-the rows out by day for writing.
+shuffle is the one in `ingest_requests` that drops replayed copies.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 
 from crawlscope.functions import rules as R
 from crawlscope.functions.columns import balanced_or, first_match, java_regex
-from crawlscope.sources.logs import layout_by_day
 from crawlscope.sources.schemas import STORED_COLUMNS
 
 REQUIRED_FIELDS = ("timestamp", "path", "method")
@@ -225,6 +223,6 @@ def ingest_requests(raw: DataFrame) -> DataFrame:
     Order: quarantine malformed rows, refuse unlogged routes and probes, label
     on the full agent, decide the status, hash the address and cut the text
     fields -- all narrow, on the map side -- then drop replayed copies in the
-    one shuffle, which also lays the rows out by day for writing.
+    one shuffle (hash on id).
     """
-    return layout_by_day(enrich_requests(admitted(raw)), dedupe=True)
+    return enrich_requests(admitted(raw)).dropDuplicates(["id"])

@@ -58,21 +58,14 @@ def scan_window(spark: SparkSession, store: str, as_of=None, days=None, hours=No
     return logs.filter(F.col("day") >= F.lit(cutoff.date())).filter(F.col("timestamp") >= ntz(cutoff))
 
 
-def layout_by_day(rows: DataFrame, dedupe: bool = False) -> DataFrame:
-    """Cluster log rows for writing: hash partitions on (day, id bucket).
-
-    A busy day is spread over as many buckets as there are shuffle
-    partitions, so no task holds a whole day and each day gets a bounded
-    number of files. With `dedupe`, repeated ids are dropped in the same
-    shuffle (a request id always falls in the day of its own timestamp, so
-    de-duplicating on (day, bucket, id) keeps each id once).
+def layout_by_day(rows: DataFrame) -> DataFrame:
+    """Cluster log rows for writing: range partitions on (day, id).
+
+    The range bounds follow the data, so a busy day is split across many
+    tasks and quiet days share one; each day ends up in a few files.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucketed = rows.select(*STORED_COLUMNS).withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(parts)))
-    spread = bucketed.repartition(parts, "day", "_bucket")
-    if dedupe:
-        spread = spread.dropDuplicates(["day", "_bucket", "id"])
-    return spread.drop("_bucket")
+    return rows.select(*STORED_COLUMNS).repartitionByRange(parts, "day", "id")
 
 
 def write_log_rows(rows: DataFrame, store: str, mode: str = "append", laid_out: bool = False) -> None:
@@ -99,8 +92,7 @@ def store_exists(spark: SparkSession, store: str) -> bool:
 
 
 def new_rows_only(spark: SparkSession, rows: DataFrame, store: str, same_day_ids: bool = False) -> DataFrame:
-    """Rows whose id is not yet in the store (repeated incoming ids stay;
-    `layout_by_day(..., dedupe=True)` removes them in the write shuffle).
+    """Rows whose id is not yet in the store (repeated incoming ids stay).
 
     Only the id column of the store is scanned, and the incoming ids drive a
     semi-join against it: adaptive execution broadcasts the side it measures
@@ -122,24 +114,24 @@ def new_rows_only(spark: SparkSession, rows: DataFrame, store: str, same_day_ids
 
 
 def append_new_rows(
-    spark: SparkSession, rows: DataFrame, store: str, same_day_ids: bool = False, laid_out: bool = False
+    spark: SparkSession, rows: DataFrame, store: str, same_day_ids: bool = False, deduped: bool = False
 ) -> int:
     """Idempotent append: write only ids not already stored, each once;
     returns the number of rows written.
 
-    Rows that `ingest_requests` produced are already de-duplicated and laid
-    out by day (`laid_out=True`), so no further shuffle is added; other rows
-    are de-duplicated in the write shuffle. The new rows are checkpointed, so
-    the count and the write see the same rows.
+    Rows from `ingest_requests` are already one per id (`deduped=True`).
+    The new rows are checkpointed before the write, so the count and the
+    write see the same rows and the range layout samples the checkpoint
+    instead of recomputing the enrichment.
     """
     ensure_checkpoint_dir(spark)
     fresh = new_rows_only(spark, rows.select(*STORED_COLUMNS), store, same_day_ids)
-    if not laid_out:
-        fresh = layout_by_day(fresh, dedupe=True)
+    if not deduped:
+        fresh = fresh.dropDuplicates(["id"])
     fresh = fresh.checkpoint(eager=True)
     n = fresh.count()
     if n:
-        write_log_rows(fresh, store, laid_out=True)
+        write_log_rows(fresh, store)
     return n
 
 
