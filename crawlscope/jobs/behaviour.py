@@ -56,3 +56,11 @@ def learned_bot_detector(spark, folder):
 
 def bot_status_mix(spark, folder):
     return B.bot_status_mix(_logs(spark, folder))
+
+
+def scanner_client_profiles(spark, folder):
+    return B.scanner_client_profiles(_logs(spark, folder))
+
+
+def referrer_host_first_seen(spark, folder, as_of=REPORT_AS_OF):
+    return B.referrer_host_first_seen(_logs(spark, folder), as_of)

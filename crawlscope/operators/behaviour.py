@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from crawlscope.functions import rules as R
 from crawlscope.functions.columns import ntz, week_start, window_cutoff
 from crawlscope.functions.sequence import exact_group_median, number_within_groups, with_previous
-from crawlscope.operators.flags import audience, categorize_referrers, polling, scanner_noise
+from crawlscope.operators.flags import (
+    audience,
+    categorize_referrers,
+    extract_referrer_host,
+    polling,
+    referrer_category,
+    scanner_noise,
+)
 from crawlscope.operators.ingest import ai_bot_name
 from crawlscope.session import ensure_checkpoint_dir
 
@@ -273,3 +280,42 @@ def bot_status_mix(logs: DataFrame) -> DataFrame:
     return counts.withColumn(
         "failed_share", (F.col("status_4xx") + F.col("status_5xx")).cast("double") / F.col("hits").cast("double")
     )
+
+
+def scanner_client_profiles(logs: DataFrame) -> DataFrame:
+    """Per client that probed at all (scanner noise or a 404): its requests,
+    probes, distinct probe paths, probes answered 200 (it found something),
+    and first and last probe. Partial aggregation absorbs a heavy client."""
+    probe = _client(logs).isNotNull() & (
+        scanner_noise(F.col("url_path")) | F.coalesce(F.col("status_code") == 404, F.lit(False))
+    )
+    rows = logs.filter(_client(logs).isNotNull()).withColumn("_probe", probe)
+    out = rows.groupBy("ip_hash").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if("_probe").alias("probes"),
+        F.count_distinct(F.when(F.col("_probe"), F.col("url_path"))).alias("probe_paths"),
+        F.count_if(F.col("_probe") & F.coalesce(F.col("status_code") == 200, F.lit(False))).alias("probes_served"),
+        F.min(F.when(F.col("_probe"), F.col("timestamp"))).alias("first_probe"),
+        F.max(F.when(F.col("_probe"), F.col("timestamp"))).alias("last_probe"),
+    )
+    return out.filter(F.col("probes") > 0)
+
+
+def referrer_host_first_seen(logs: DataFrame, as_of=None, days: int = 7, site_name: str | None = None) -> DataFrame:
+    """Referring hosts whose first appearance in the log falls in the window:
+    first time seen, the page they first sent a visitor to, hits in the
+    window and their category. One row per host over all history (partial
+    aggregation), then a filter on first appearance."""
+    cutoff = ntz(window_cutoff(as_of, days))
+    rows = extract_referrer_host(logs).filter(F.col("host").isNotNull())
+    per_host = rows.groupBy("host").agg(
+        F.min("timestamp").alias("first_seen"),
+        F.min_by("url_path", F.struct("timestamp", "id")).alias("first_landing"),
+        F.count_if(F.col("timestamp") >= cutoff).alias("hits"),
+    )
+    return (
+        per_host.filter(F.col("first_seen") >= cutoff)
+        .withColumn("category", referrer_category(F.col("host"), site_name))
+        .select("host", "category", "first_seen", "first_landing", "hits")
+        .orderBy(F.col("hits").desc(), F.col("host").asc())
+    )
