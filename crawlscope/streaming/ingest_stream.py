@@ -3,20 +3,20 @@
 The stream reads raw request files with an explicit schema and hands each
 micro-batch to `ingest_batch`, which
 
-1. writes malformed captures to the quarantine (one partition per batch id,
-   overwritten if the batch is replayed);
+1. appends malformed captures to the quarantine (tagged with the batch id);
 2. runs the batch ingest (drops, labels, status, hash, one row per id) and
    appends only ids not yet stored -- the check reads just the id column of
    the day partitions the batch touches, since a request id always lands in
    the day of its own timestamp;
 3. recomputes the per-day summary tables for exactly those days from the
-   stored log and overwrites those day partitions.
-
-Every step is idempotent, so a replayed micro-batch (after a crash, or on
-restart from the checkpoint) changes nothing, and late rows simply update
-their own day: there is no watermark and no lateness cutoff. No streaming
-state is kept; the log itself is the state, which keeps memory flat however
-long the stream runs.
+   stored log and appends them as a new version tagged with the batch id.
+
+Nothing is ever overwritten or deleted: readers take, per day, the rows of
+the newest batch that recomputed it. Every step is idempotent, so a replayed
+micro-batch (after a crash, or on restart from the checkpoint) changes
+nothing, and late rows simply update their own day: there is no watermark and
+no lateness cutoff. No streaming state is kept; the log itself is the state,
+which keeps memory flat however long the stream runs.
 """
 
 from __future__ import annotations
@@ -71,25 +71,14 @@ def daily_bot_hits(logs: DataFrame) -> DataFrame:
     )
 
 
-def _overwrite_days(frame: DataFrame, path: str) -> None:
-    (
-        frame.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+def _append_version(frame: DataFrame, path: str, batch_id: int) -> None:
+    frame.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(path)
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: StreamTables) -> None:
     """Process one micro-batch idempotently (see the module notes)."""
     ensure_checkpoint_dir(spark)
-    quarantined = E.quarantine_reason(batch).withColumn("batch_id", F.lit(batch_id))
-    (
-        quarantined.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(tables.quarantine)
-    )
+    _append_version(E.quarantine_reason(batch), tables.quarantine, batch_id)
 
     rows = E.ingest_requests(batch).checkpoint(eager=True)
     days = [r["day"] for r in rows.select("day").distinct().collect()]
@@ -99,8 +88,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: S
     write_log_rows(fresh, tables.log)
 
     touched = read_log_store(spark, tables.log).filter(F.col("day").isin(days))
-    _overwrite_days(reports.daily_audience(touched, days=None), tables.daily_audience)
-    _overwrite_days(daily_bot_hits(touched), tables.bot_hits)
+    _append_version(reports.daily_audience(touched, days=None), tables.daily_audience, batch_id)
+    _append_version(daily_bot_hits(touched), tables.bot_hits, batch_id)
 
 
 def start_ingest_stream(
@@ -136,11 +125,23 @@ def read_stream_log(spark: SparkSession, tables: StreamTables) -> DataFrame:
     return read_log_store(spark, tables.log)
 
 
+def _latest_per_day(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the newest version of each day (a replayed batch repeats
+    identical rows, which `distinct` folds)."""
+    versions = spark.read.parquet(path)
+    newest = versions.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
+    return versions.join(newest, ["day", "batch_id"]).drop("batch_id").distinct()
+
+
 def read_daily_audience(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return spark.read.parquet(tables.daily_audience).select(
+    return _latest_per_day(spark, tables.daily_audience).select(
         "day", "total", "ai_bot", "other_bot", "human", "human_content_view"
     )
 
 
 def read_bot_hits(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return spark.read.parquet(tables.bot_hits).select("bot_name", "day", "hits", "polling", "last_seen")
+    return _latest_per_day(spark, tables.bot_hits).select("bot_name", "day", "hits", "polling", "last_seen")
+
+
+def read_quarantine(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    return spark.read.parquet(tables.quarantine).select("id", "reason").distinct()

@@ -11,6 +11,7 @@ from crawlscope.streaming.ingest_stream import (
     StreamTables,
     ingest_batch,
     read_daily_audience,
+    read_quarantine,
     read_stream_log,
     start_ingest_stream,
 )
@@ -46,5 +47,5 @@ def test_stream_restart_and_replay(spark):
     assert sorted(tuple(r) for r in read_stream_log(spark, tables).collect()) == want
     days = {r.day: (r.total, r.ai_bot) for r in read_daily_audience(spark, tables).collect()}
     assert days == {dt.date(2026, 9, 1): (1, 1), dt.date(2026, 9, 2): (3, 1)}
-    quarantined = spark.read.parquet(tables.quarantine).collect()
+    quarantined = read_quarantine(spark, tables).collect()
     assert [(r.id, r.reason) for r in quarantined] == [(4, "missing_timestamp")]
