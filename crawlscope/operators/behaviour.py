@@ -198,12 +198,13 @@ def bot_revisit_intervals(logs: DataFrame) -> DataFrame:
     fetches = logs.filter((F.col("is_ai_bot") == 1) & ~polling(F.col("url_path"))).select(*keys, "timestamp", "id")
     numbered = number_within_groups(fetches, keys, [F.col("timestamp").asc(), F.col("id").asc()], "_n")
     paired = with_previous(numbered, keys, "_n", ["timestamp"])
+    # Gaps stay exact integers (microseconds) until the one final division.
     gaps = paired.filter(F.col("prev_timestamp").isNotNull()).select(
-        *keys,
-        "_n",
-        (F.timestamp_diff("MICROSECOND", F.col("prev_timestamp"), F.col("timestamp")) / F.lit(3.6e9)).alias("gap_hours"),
+        *keys, "_n", F.timestamp_diff("MICROSECOND", F.col("prev_timestamp"), F.col("timestamp")).alias("gap_us")
+    )
+    medians = exact_group_median(gaps, keys, "gap_us", "_n", "_median_us").withColumn(
+        "median_gap_hours", F.col("_median_us") / F.lit(3.6e9)
     )
-    medians = exact_group_median(gaps, keys, "gap_hours", "_n", "median_gap_hours")
     stats = fetches.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("fetches"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
     ).filter(F.col("fetches") >= 2)
