@@ -109,3 +109,16 @@ def exact_group_median(
         cond = cond & F.col(f"_v.{k}").eqNullSafe(F.col(f"_t.{k}"))
     middle = n.join(t, cond).select(*[F.col(f"_t.{k}").alias(k) for k in keys], F.col(f"_v.{value}").alias("_m"))
     return middle.groupBy(*keys).agg(F.avg(F.col("_m").cast("double")).alias(name))
+
+
+def salted_join(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], salts: int = 32, how: str = "left") -> DataFrame:
+    """Join a per-group table (one row per key) back to many rows per key.
+
+    Each row gets a salt from a hash of all its columns and the per-group
+    table is repeated once per salt, so the rows of a hot key spread over
+    `salts` join keys instead of one task. The small side grows by `salts`
+    times, bounded by the number of groups, never by the number of rows.
+    """
+    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts)))
+    fanned = per_group.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_rows.join(fanned, [*keys, "_salt"], how).drop("_salt")
