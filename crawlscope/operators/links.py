@@ -104,3 +104,20 @@ def publication_to_first_crawl(docs: DataFrame, logs: DataFrame) -> DataFrame:
         "first_fetch",
         F.datediff(F.to_date("first_fetch"), F.try_to_date(F.col("published"), "yyyy-MM-dd")).alias("days_to_first_fetch"),
     )
+
+
+def crawl_latency_by_depth(docs: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per AI crawler and link depth from the home page: reachable documents
+    it has fetched, and the mean and longest days from publication to its
+    first fetch -- do crawlers find deep pages later?"""
+    depth = reachable_pages(docs)
+    first = publication_to_first_crawl(docs, logs)
+    return (
+        first.join(depth, "path")
+        .groupBy("bot_name", "hops")
+        .agg(
+            F.count(F.lit(1)).alias("pages"),
+            F.avg("days_to_first_fetch").alias("mean_days_to_first_fetch"),
+            F.max("days_to_first_fetch").alias("max_days_to_first_fetch"),
+        )
+    )
