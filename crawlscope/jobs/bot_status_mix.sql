@@ -4,5 +4,5 @@ SELECT bot_name, count(*) AS hits,
   count(*) FILTER (WHERE status_code BETWEEN 400 AND 499) AS status_4xx,
   count(*) FILTER (WHERE status_code BETWEEN 500 AND 599) AS status_5xx,
   count(*) FILTER (WHERE status_code IS NULL) AS status_none,
-  CAST(count(*) FILTER (WHERE status_code BETWEEN 400 AND 599) AS DOUBLE) / count(*) AS failed_share
+  CAST(count(*) FILTER (WHERE status_code BETWEEN 400 AND 599) AS DOUBLE) / nullif(count(status_code), 0) AS failed_share
 FROM access_logs WHERE is_ai_bot = 1 GROUP BY bot_name

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlscope.operators import ingest as E
-from crawlscope.session import ensure_checkpoint_dir, run_folder, use_utc
+from crawlscope.session import run_folder, use_utc
 from crawlscope.sources.logs import append_new_rows, read_log_store, read_table
 
 
@@ -64,12 +64,12 @@ def validate_raw_requests(spark, folder):
 
 
 def ingest_requests(spark, folder):
-    """Ingest the captured requests into a new log store, twice over the same
-    input to show that a re-run adds nothing, and read the store back."""
-    store = run_folder(spark, "access-log")
-    ensure_checkpoint_dir(spark)
-    rows = E.ingest_requests(_raw(spark, folder)).checkpoint(eager=True)
-    append_new_rows(spark, rows, store, same_day_ids=True, deduped=True)
-    append_new_rows(spark, rows, store, same_day_ids=True, deduped=True)
+    """Ingest the captured requests into a new log store and read it back.
+
+    Malformed captures go, as they came, to the folder `<store>-quarantine`.
+    """
+    store, raw = run_folder(spark, "access-log"), _raw(spark, folder)
+    E.quarantined(raw).write.mode("errorifexists").parquet(f"{store}-quarantine")
+    append_new_rows(spark, E.ingest_requests(raw), store, same_day_ids=True, deduped=True)
     return read_log_store(spark, store)
 

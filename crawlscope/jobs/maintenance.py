@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from crawlscope.jobs import REPORT_AS_OF
 from crawlscope.operators import ingest as E
-from crawlscope.session import ensure_checkpoint_dir, run_folder, use_utc
+from crawlscope.session import run_folder, use_utc
 from crawlscope.sources.logs import (
     append_new_rows,
     read_access_logs as read_log_export,
@@ -50,20 +50,14 @@ def upgrade_legacy_logs(spark, folder):
 
 
 def merge_into_access_log(spark, folder):
-    """Upsert freshly ingested requests into the stored log; run twice to show
-    the merge is idempotent. Stored rows are never rewritten."""
+    """Upsert freshly ingested requests into the stored log. Stored rows are never rewritten."""
     store = _store_export(spark, folder, "merged-log")
-    ensure_checkpoint_dir(spark)
-    fresh = E.ingest_requests(read_table(spark, folder, "raw_requests")).checkpoint(eager=True)
-    append_new_rows(spark, fresh, store, deduped=True)
-    append_new_rows(spark, fresh, store, deduped=True)
+    append_new_rows(spark, E.ingest_requests(read_table(spark, folder, "raw_requests")), store, deduped=True)
     return read_log_store(spark, store)
 
 
 def apply_retention(spark, folder, as_of="2026-09-01 12:00:00", days=90):
-    """Write the retained store version (expired day partitions left behind),
-    apply retention again to show it is idempotent, and read it back."""
-    store = _store_export(spark, folder, "log-before-retention")
-    once = retain_store(spark, store, run_folder(spark, "log-retained"), as_of, days)
-    twice = retain_store(spark, once, run_folder(spark, "log-retained-again"), as_of, days)
-    return read_log_store(spark, twice)
+    """Take expired day partitions out of the stored log and read what is left."""
+    store = _store_export(spark, folder, "log-with-retention")
+    retain_store(spark, store, as_of, days)
+    return read_log_store(spark, store)

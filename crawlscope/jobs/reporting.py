@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crawlscope.jobs import REPORT_AS_OF
 from crawlscope.operators import reports
 from crawlscope.plans import packs
-from crawlscope.plans.admin import run_view
+from crawlscope.plans.admin import VIEWS, publish_report, run_view
 from crawlscope.plans.views import register_log_views as register
 from crawlscope.session import run_folder, use_utc
 from crawlscope.sources.export import export_json, export_tsv, read_json_export, read_tsv_export
@@ -26,6 +26,21 @@ def admin_report(spark, folder, view="page", days="abc", limit="5000", as_of=REP
     return run_view(_logs(spark, folder), view, days, limit, as_of).frame
 
 
+def publish_admin_reports(spark, folder, days="7", limit="50", as_of=REPORT_AS_OF):
+    """All six admin views as JSON and as text files, read back one file a row."""
+    logs, out = _logs(spark, folder), None
+    for view in VIEWS:
+        for kind in ("json", "text"):
+            target = run_folder(spark, f"report-{view}-{kind}")
+            rows = publish_report(logs, target, view, days, limit, kind, as_of).frame.count()
+            content = F.regexp_replace("value", r"\n\z", "") if kind == "json" else F.col("value")
+            part = spark.read.text(target, wholetext=True).select(
+                F.lit(view).alias("view"), F.lit(kind).alias("format"), F.lit(rows).cast("long").alias("row_count"), content.alias("content")
+            )
+            out = part if out is None else out.unionByName(part)
+    return out
+
+
 def weekly_pack(spark, folder, as_of=REPORT_AS_OF):
     sizes, _ = packs.weekly_pack(spark, _logs(spark, folder), as_of, run_folder(spark, "weekly-pack"))
     return sizes

@@ -166,22 +166,23 @@ def scanner_sweeps(logs: DataFrame, gap_minutes: int = 30, min_paths: int = 5) -
 def new_probe_paths(logs: DataFrame, as_of=None, days: int = 7) -> DataFrame:
     """Paths answered 404 in the window that were never requested before it.
 
-    The window's 404 paths (few) drive a semi-join against older rows, so
-    history is scanned once, only for those paths, and never de-duplicated whole.
+    History is reduced to its distinct paths and the window to one row per
+    path and client before either is shuffled to a join, so a path that holds
+    a tenth of all requests is sent once per task.
     """
     cutoff = ntz(window_cutoff(as_of, days))
     recent = logs.filter(F.col("timestamp") >= cutoff)
     candidates = recent.filter(F.col("status_code") == 404).select("url_path").distinct()
-    seen_before = logs.filter(F.col("timestamp") < cutoff).select("url_path").join(candidates, "url_path", "left_semi").distinct()
+    seen_before = logs.filter(F.col("timestamp") < cutoff).select("url_path").distinct()
     fresh = candidates.join(seen_before, "url_path", "left_anti")
+    by_client = recent.groupBy("url_path", _client(recent).alias("client")).agg(
+        F.min("timestamp").alias("first"), F.count(F.lit(1)).alias("n")
+    )
+    # An inner join: Spark would move a semi-join below the aggregation.
     return (
-        recent.join(fresh, "url_path", "left_semi")
+        by_client.join(fresh, "url_path")
         .groupBy("url_path")
-        .agg(
-            F.min("timestamp").alias("first_seen"),
-            F.count(F.lit(1)).alias("hits"),
-            F.count_distinct(_client(recent)).alias("clients"),
-        )
+        .agg(F.min("first").alias("first_seen"), F.sum("n").alias("hits"), F.count("client").alias("clients"))
         .orderBy(F.col("hits").desc(), F.col("url_path").asc())
     )
 
@@ -263,8 +264,8 @@ def log_quality_audit(logs: DataFrame, max_len: int = 500) -> DataFrame:
 
 def bot_status_mix(logs: DataFrame) -> DataFrame:
     """Per AI crawler: hits by status class (2xx, 3xx, 4xx, 5xx, none) and the
-    share of its hits that failed (4xx or 5xx), to spot crawlers stuck on
-    dead links."""
+    share of its hits with a recorded status that failed (4xx or 5xx; NULL if
+    none has a status), to spot crawlers stuck on dead links."""
     s = F.col("status_code")
     klass = (
         F.when(s.isNull(), "none")
@@ -278,9 +279,8 @@ def bot_status_mix(logs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("hits"),
         *[F.count_if(F.col("_k") == k).alias(f"status_{k}") for k in ("2xx", "3xx", "4xx", "5xx", "none")],
     )
-    return counts.withColumn(
-        "failed_share", (F.col("status_4xx") + F.col("status_5xx")).cast("double") / F.col("hits").cast("double")
-    )
+    failed, known = F.col("status_4xx") + F.col("status_5xx"), F.col("hits") - F.col("status_none")
+    return counts.withColumn("failed_share", F.when(known > 0, failed.cast("double") / known.cast("double")))
 
 
 def scanner_client_profiles(logs: DataFrame) -> DataFrame:

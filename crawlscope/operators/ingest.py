@@ -200,6 +200,12 @@ def quarantine_reason(df: DataFrame) -> DataFrame:
     )
 
 
+def quarantined(df: DataFrame) -> DataFrame:
+    """Malformed captures as they came, each with the first required field it misses as `reason`."""
+    reason = F.coalesce(*[F.when(F.col(c).isNull(), f"missing_{c}") for c in ("id", *REQUIRED_FIELDS)])
+    return df.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+
+
 def enrich_requests(df: DataFrame) -> DataFrame:
     """Labels, route status, hash and logged fields for already-admitted requests."""
     if "status_code" not in df.columns:

@@ -86,17 +86,18 @@ def crawler_coverage_gaps(docs: DataFrame, logs: DataFrame, as_of=None, bot: str
 def publication_to_first_crawl(docs: DataFrame, logs: DataFrame) -> DataFrame:
     """Per document and AI crawler: the publication date, the crawler's first
     fetch, and the whole days between them (negative when the page was
-    fetched before its stated date).
+    fetched before its stated date). A document without a publication line has
+    neither a date nor a delay. Requests answered 404 are no fetches.
 
     Fetches are reduced to one row per (crawler, page) before the join.
     """
     first = (
-        logs.filter(F.col("is_ai_bot") == 1)
+        logs.filter((F.col("is_ai_bot") == 1) & ~F.col("status_code").eqNullSafe(404))
         .select("bot_name", F.regexp_extract("url_path", r"^[^?#]*", 0).alias("path"), "timestamp")
         .groupBy("bot_name", "path")
         .agg(F.min("timestamp").alias("first_fetch"))
     )
-    pages = docs.select("path", published(F.col("markdown")).alias("published"))
+    pages = docs.select("path", published(F.col("markdown"), None).alias("published"))
     return pages.join(first, "path").select(
         "path",
         "bot_name",
@@ -109,7 +110,7 @@ def publication_to_first_crawl(docs: DataFrame, logs: DataFrame) -> DataFrame:
 def crawl_latency_by_depth(docs: DataFrame, logs: DataFrame) -> DataFrame:
     """Per AI crawler and link depth from the home page: reachable documents
     it has fetched, and the mean and longest days from publication to its
-    first fetch -- do crawlers find deep pages later?"""
+    first fetch, over those with a publication date -- do crawlers find deep pages later?"""
     depth = reachable_pages(docs)
     first = publication_to_first_crawl(docs, logs)
     return (

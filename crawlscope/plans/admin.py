@@ -6,9 +6,11 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crawlscope.functions import rules as R
 from crawlscope.operators import reports
+from crawlscope.sources.export import export_json, export_tsv
 
 # View name -> (report label, report function).
 VIEWS = {
@@ -39,13 +41,9 @@ def parse_limit(limit: str | None) -> int:
     """Default 50, at most 1000; negative or non-numeric limits are rejected."""
     if limit is None or limit == "":
         return R.DEFAULT_LIMIT
-    m = re.match(r"\s*([+-]?\d+)", limit)
-    if not m:
+    if not re.fullmatch(r"\s*\+?[0-9]+\s*", limit):
         raise ValueError(f"limit must be a non-negative integer, got {limit!r}")
-    n = int(m.group(1))
-    if n < 0:
-        raise ValueError(f"limit must be a non-negative integer, got {limit!r}")
-    return min(n, R.MAX_LIMIT)
+    return min(int(limit), R.MAX_LIMIT)
 
 
 @dataclass(frozen=True)
@@ -53,7 +51,7 @@ class AdminReport:
     view: str
     label: str
     days: int | None
-    limit: int
+    limit: int | None
     frame: DataFrame
 
 
@@ -61,16 +59,37 @@ def run_view(logs: DataFrame, view: str | None = "bot", days: str | None = None,
     """Build the named report's DataFrame with the admin parameter rules.
 
     An unknown view raises `UnknownView` instead of returning an empty result.
-    The `bot` view takes no limit.
+    The `bot` view takes no limit and ignores one.
     """
     view = view or "bot"
     if view not in VIEWS:
         raise UnknownView(f"view must be one of: {', '.join(VIEWS)}")
     label, report = VIEWS[view]
     n_days = parse_days(days)
-    n_limit = parse_limit(limit)
+    n_limit = None if view == "bot" else parse_limit(limit)
     if view == "bot":
         frame = report(logs, as_of, n_days)
     else:
         frame = report(logs, as_of, n_days, limit=n_limit)
     return AdminReport(view, label, n_days, n_limit, frame)
+
+
+def publish_report(
+    logs: DataFrame, target: str, view: str | None = "bot", days: str | None = None, limit: str | None = None, format: str = "json", as_of=None
+) -> AdminReport:
+    """Write the named report as one file in the new folder `target`.
+
+    `format` is `json`; anything else means tab-separated text. Without
+    `as_of` the window ends now. Rows are in the report's own order in both
+    formats, and times are ISO text with milliseconds.
+    """
+    report = run_view(logs, view, days, limit, as_of)
+    if format == "json":
+        export_json(report.frame, report.label, report.view, None, target)
+    else:
+        times = {c: F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'") for c, kind in report.frame.dtypes if kind.startswith("timestamp")}
+        params = f"view={report.view} days={'all' if report.days is None else report.days} count={{count}}"
+        if report.limit is not None:
+            params += f" limit={report.limit}"
+        export_tsv(report.frame.withColumns(times) if times else report.frame, report.label, params, None, target)
+    return report

@@ -28,8 +28,10 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="crawlscope-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = spark.sparkContext.getCheckpointDir()
+        if not root:
+            root = tempfile.mkdtemp(prefix="crawlscope-")
+            spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -26,19 +26,22 @@ JSON_OPTIONS = {
 def _json_value(col: str) -> Column:
     """A column's value as JSON text (null kept), cut out of a one-field object."""
     wrapped = F.to_json(F.struct(F.col(col).alias("v")), JSON_OPTIONS)
-    return F.regexp_extract(wrapped, r'^\{"v":(.*)\}\z', 1)
+    return F.regexp_extract(wrapped, r'(?s)^\{"v":(.*)\}\z', 1)
 
 
 def _json_string(text: str) -> str:
     return json.dumps(text, ensure_ascii=False)
 
 
-def _numbered(report: DataFrame, order: Sequence[Column]) -> DataFrame:
+def _numbered(report: DataFrame, order: Sequence[Column] | None) -> DataFrame:
     # A report-sized result: one ordered window is cheap and keeps the order.
+    if order is None:  # the order the report comes in
+        placed = report.withColumn("_place", F.monotonically_increasing_id())
+        return placed.withColumn("_pos", F.row_number().over(Window.orderBy("_place"))).drop("_place")
     return report.withColumn("_pos", F.row_number().over(Window.orderBy(*order)))
 
 
-def json_envelope(report: DataFrame, label: str, view: str, order: Sequence[Column], indent: int = 2) -> DataFrame:
+def json_envelope(report: DataFrame, label: str, view: str, order: Sequence[Column] | None, indent: int = 2) -> DataFrame:
     """One row, one column `json`: {label, view, count, rows} pretty-printed
     with `indent` spaces per level; null fields kept; rows in report order."""
     pad = " " * indent
@@ -61,7 +64,7 @@ def json_envelope(report: DataFrame, label: str, view: str, order: Sequence[Colu
     )
 
 
-def export_json(report: DataFrame, label: str, view: str, order: Sequence[Column], target: str) -> str:
+def export_json(report: DataFrame, label: str, view: str, order: Sequence[Column] | None, target: str) -> str:
     """Write the envelope as one JSON text file under `target` (a new folder)."""
     json_envelope(report, label, view, order).coalesce(1).write.mode("errorifexists").text(target)
     return target
@@ -72,7 +75,7 @@ def read_json_export(spark: SparkSession, target: str) -> DataFrame:
     return text.select(F.regexp_replace("value", r"\n\z", "").alias("json"))
 
 
-def tsv_lines(report: DataFrame, label: str, params: str, order: Sequence[Column]) -> DataFrame:
+def tsv_lines(report: DataFrame, label: str, params: str, order: Sequence[Column] | None) -> DataFrame:
     """Lines of the text report: title, parameter line, header and rows.
 
     `params` is the parameter line with `{count}` standing for the row count.
@@ -92,10 +95,10 @@ def tsv_lines(report: DataFrame, label: str, params: str, order: Sequence[Column
     return header.unionByName(body)
 
 
-def export_tsv(report: DataFrame, label: str, params: str, order: Sequence[Column], target: str) -> str:
+def export_tsv(report: DataFrame, label: str, params: str, order: Sequence[Column] | None, target: str) -> str:
     """Write the text report as one file ending in a newline under `target`."""
     lines = tsv_lines(report, label, params, order)
-    lines.orderBy("line_no").coalesce(1).select("line").write.mode("errorifexists").text(target)
+    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.mode("errorifexists").text(target)
     return target
 
 

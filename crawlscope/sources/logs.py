@@ -41,8 +41,13 @@ def read_access_logs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_log_store(spark: SparkSession, store: str) -> DataFrame:
-    """Read a day-partitioned log store; filters on `day` prune folders."""
-    return spark.read.schema(STORED_LOG_SCHEMA).parquet(store).select(*STORED_COLUMNS)
+    """Read a day-partitioned log store; filters on `day` prune folders.
+
+    Days that retention has expired are never listed or read.
+    """
+    logs = spark.read.schema(STORED_LOG_SCHEMA).parquet(store).select(*STORED_COLUMNS)
+    first = first_retained_day(spark, store)
+    return logs if first is None else logs.filter(F.col("day") >= F.lit(first))
 
 
 def scan_window(spark: SparkSession, store: str, as_of=None, days=None, hours=None) -> DataFrame:
@@ -167,12 +172,28 @@ def apply_retention(logs: DataFrame, as_of=None, days: int = 90) -> DataFrame:
     return logs.filter(F.col("day") >= F.lit(cutoff_day))
 
 
-def retain_store(spark: SparkSession, store: str, target: str, as_of=None, days: int = 90) -> str:
-    """Write the retained log as a new store version at `target`.
+def first_retained_day(spark: SparkSession, store: str) -> dt.date | None:
+    """The first day that retention has left in the store; None if it never ran."""
+    notes = f"{store}-retention"
+    if not store_exists(spark, notes):
+        return None
+    return spark.read.schema("first_day date").parquet(notes).agg(F.max("first_day")).first()[0]
+
+
+def retain_store(spark: SparkSession, store: str, as_of=None, days: int = 90) -> list[str]:
+    """Take the expired day partitions out of the stored log.
 
-    Expired day partitions are never read (partition pruning) and are absent
-    from the new version; the caller switches readers to it.
+    Notes the first day to keep beside the store, in `<store>-retention`; from
+    then on `read_log_store` prunes all earlier days. No row is read or
+    copied, and running it again changes nothing. The expired folders
+    themselves are returned, for the storage's own clean-up to delete: this
+    library never deletes data it did not write in the same run.
     """
-    kept = apply_retention(read_log_store(spark, store), as_of, days)
-    write_log_rows(kept, target, mode="errorifexists")
-    return target
+    first = (to_instant(as_of) - dt.timedelta(days=days)).date()
+    known = first_retained_day(spark, store)
+    if known is None or first > known:
+        spark.createDataFrame([(first,)], "first_day date").coalesce(1).write.mode("append").parquet(f"{store}-retention")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
+    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    last = f"day={max(first, known or first)}"
+    return sorted(str(f.getPath()) for f in listed if f.isDirectory() and "day=2" <= f.getPath().getName() < last)

@@ -2,41 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _root_path(spark: SparkSession, root: str) -> str:
-    """The path component of the qualified root folder, without a trailing '/'."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(path).toUri().getPath().rstrip("/")
-
-
-def _relative(col, base: str):
-    # A file URI: drop scheme and authority, then percent-decode (a literal
-    # '+' is protected first, since the decoder reads it as a space).
-    uri_path = F.regexp_replace(col, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
-    decoded = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
-    return F.substring(decoded, len(base) + 1, 1 << 30)
+from crawlscope.session import ensure_checkpoint_dir
 
 
 def read_markdown(spark: SparkSession, root: str) -> DataFrame:
     """Every file under `root`, at any depth, whose name ends in `.md`.
 
     One row per file: `path` = '/' + the path relative to `root`, `markdown`
-    = the whole text unchanged (line ends kept). Files are read whole in
-    parallel. File scans skip zero-length files, so those are taken from the
-    source's own file listing and given ''.
+    = the whole text unchanged. Spark's own file readers skip empty files and
+    names that start with `_` or `.`, so folders are listed here level by
+    level, and files read, inside the tasks.
     """
-    base = _root_path(spark, root)
-    source = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.md")
-    text = source.select(_relative(F.col("_metadata.file_path"), base).alias("path"), F.col("value").alias("markdown"))
-    listed = spark.createDataFrame([(f,) for f in source.inputFiles()], "file string")
-    empty = (
-        listed.select(_relative(F.col("file"), base).alias("path"))
-        .join(text.select("path"), "path", "left_anti")
-        .select("path", F.lit("").alias("markdown"))
-    )
-    return text.unionByName(empty)
+    ensure_checkpoint_dir(spark)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    base = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
+    # Qualified local paths have a single slash after the scheme.
+    base = "file:///" + base[len("file:/") :].lstrip("/") if base.startswith("file:/") else base
+
+    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        source, top = fs.FileSystem.from_uri(base)
+        for batch in batches:
+            for folder in batch["path"]:
+                found = source.get_file_info(fs.FileSelector(top + folder))
+                yield pd.DataFrame(
+                    {"path": [f"{folder}/{f.base_name}" for f in found], "folder": [f.type == fs.FileType.Directory for f in found]}
+                )
+
+    def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        source, top = fs.FileSystem.from_uri(base)
+        for batch in batches:
+            for file in batch["path"]:
+                with source.open_input_stream(top + file) as stream:
+                    yield pd.DataFrame({"path": [file], "markdown": [stream.read().decode("utf-8", "replace")]})
+
+    parts = spark.sparkContext.defaultParallelism
+    folders, files = spark.createDataFrame([("",)], "path string"), []
+    while folders.take(1):  # once per level of the tree
+        listed = folders.mapInPandas(entries, "path string, folder boolean").checkpoint()
+        files.append(listed.filter(~F.col("folder") & F.col("path").endswith(".md")).select("path"))
+        folders = listed.filter("folder").select("path").repartition(parts)
+    found = files[0]
+    for level in files[1:]:
+        found = found.unionByName(level)
+    return found.repartition(parts).mapInPandas(texts, "path string, markdown string")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import math
 
 import pytest
@@ -104,6 +106,12 @@ def test_retention_keeps_the_whole_cutoff_day(spark):
     )
     store = run_folder(spark, "retention-test")
     write_log_rows(df, store)
-    kept = retain_store(spark, store, run_folder(spark, "retention-test-kept"), "2026-09-01 12:00:00", 90)
-    assert sorted(r.id for r in scan_window(spark, kept).collect()) == [1, 3]
+    files = {f.name for f in os.scandir(store)}
+    for _ in range(2):
+        expired = retain_store(spark, store, "2026-09-01 12:00:00", 90)
+        assert [os.path.basename(x) for x in expired] == ["day=2026-06-02"]
+        assert sorted(r.id for r in scan_window(spark, store).collect()) == [1, 3]
+    assert {f.name for f in os.scandir(store)} == files
+    retain_store(spark, store, "2026-08-01 12:00:00", 90)
+    assert sorted(r.id for r in scan_window(spark, store).collect()) == [1, 3]
 

@@ -214,7 +214,7 @@ def test_admin_days(raw, days):
 
 def test_admin_limits():
     assert parse_limit(None) == 50 and parse_limit("5000") == 1000 and parse_limit("0") == 0
-    for bad in ("-1", "abc"):
+    for bad in ("-1", "abc", "5x", "1.5"):
         with pytest.raises(ValueError):
             parse_limit(bad)
 
