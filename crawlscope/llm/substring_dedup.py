@@ -19,14 +19,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlscope.llm.word_hashes import hash_words, run_hashes
 
 PREFIXES = (1, 2, 4, 8)
-GROUP_BYTES = 16 << 20  # of text whose suffixes make a group
-CHUNK_BYTES = 12 << 20  # of text searched at a time
+GROUP_BYTES = 6 << 20  # of text whose suffixes make a group
+CHUNK_BYTES = 4 << 20  # of text searched at a time
 SAMPLE_ROWS = 2_000
 
 
@@ -44,13 +45,13 @@ def seen_before(labels: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """An array byte plane by byte plane, which compresses well when high bytes are alike."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    """An array packed byte plane by byte plane, as high bytes are often alike."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), 1)
 
 
 def _values(planes: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
 
 
 def _prefix_groups(words: np.ndarray, at: np.ndarray, window: int, frequent: np.ndarray) -> np.ndarray:
@@ -90,7 +91,7 @@ def find_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """Windows that also start earlier: `_row` and `starts` (binary, little-endian unsigned 32-bit word numbers).
 
     `docs` has `_row`, `_id` and `_text`; earlier means a smaller `_id`, then
-    `_row`, then start. A row's windows may come in several result rows.
+    `_row`, then start. Rows without such windows are absent.
     """
     size = docs.agg(F.sum(F.octet_length("_text")), F.count(F.lit(1))).first()
     groups = max(1, -(-(size[0] or 0) // GROUP_BYTES))
@@ -119,6 +120,7 @@ def find_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 yield pd.DataFrame(
                     {
                         "group": [int(rows[0] % groups if known else group[part[0]])],
+                        "lot": [int(rows[0])],
                         "ids": [ids[docs_here].tobytes()],
                         "rows": [rows[docs_here].tobytes()],
                         "labels": [b"" if known else _planes(np.diff(label[part], prepend=np.uint64(0)))],
@@ -133,20 +135,32 @@ def find_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         rank = np.empty(len(ids), np.uint64)
         rank[np.lexsort((rows, ids))] = np.arange(len(ids))
         base = np.cumsum([0, *[len(x) // 8 for x in parts["ids"]]])
-        doc = np.concatenate([_values(x, np.uint32) + np.int64(b) for x, b in zip(parts["doc"], base)])
+        docs_of = [_values(x, np.uint32) + np.int64(b) for x, b in zip(parts["doc"], base)]
+        ends = np.cumsum([len(x) for x in docs_of])
+        doc = np.concatenate(docs_of)
         starts = np.concatenate([_values(x, np.uint32) for x in parts["starts"]])
-        compared = np.repeat([len(x) > 0 for x in parts["labels"]], [len(x) // 4 for x in parts["doc"]])
-        labels = np.concatenate([np.cumsum(_values(x, np.uint64), dtype=np.uint64) for x in parts["labels"]])
+        compared = np.repeat([len(x) > 0 for x in parts["labels"]], [len(x) for x in docs_of])
+        labels = np.concatenate([np.cumsum(_values(x, np.uint64), dtype=np.uint64) if x else np.empty(0, np.uint64) for x in parts["labels"]])
         repeated = ~compared
         repeated[compared] = seen_before(labels, (rank[doc[compared]] << np.uint64(32)) | starts[compared])
-        doc, starts = rows[doc[repeated]], starts[repeated]
+        out = []
+        for lot, begin, end in zip(parts["lot"], [0, *ends[:-1]], ends):
+            again = np.flatnonzero(repeated[begin:end]) + begin
+            if len(again):
+                out.append((lot, _planes(rows[doc[again]]), _planes(starts[again])))
+        return pd.DataFrame(out, columns=["lot", "doc", "starts"])
+
+    def by_document(parts: pd.DataFrame) -> pd.DataFrame:
+        doc = np.concatenate([_values(x, np.int64) for x in parts["doc"]])
         order = np.argsort(doc, kind="stable")
-        doc, starts = doc[order], starts[order]
+        doc, starts = doc[order], np.concatenate([_values(x, np.uint32) for x in parts["starts"]])[order]
         cuts = np.flatnonzero(np.diff(doc, prepend=-1))
-        return pd.DataFrame({"_row": doc[cuts], "starts": [x.tobytes() for x in np.split(starts, cuts[1:])] if len(cuts) else []})
+        return pd.DataFrame({"_row": doc[cuts], "starts": [x.tobytes() for x in np.split(starts, cuts[1:])]})
 
-    sent = docs.mapInPandas(suffixes, "group long, ids binary, rows binary, labels binary, doc binary, starts binary")
-    return sent.groupBy("group").applyInPandas(subtree, "_row long, starts binary")
+    sent = docs.mapInPandas(suffixes, "group long, lot long, ids binary, rows binary, labels binary, doc binary, starts binary")
+    # Answers go back by the lot of documents that asked, so their number follows that of the questions.
+    answers = sent.groupBy("group").applyInPandas(subtree, "lot long, doc binary, starts binary")
+    return answers.groupBy("lot").applyInPandas(by_document, "_row long, starts binary")
 
 
 def _lots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -186,17 +200,17 @@ def remove_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", te
         F.coalesce(F.col(f"`{doc_id}`").cast("long"), F.lit(-(1 << 63)).cast("long")).alias("_id"),
         F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text"),
     )
-    repeats = find_repeats(texts, window).groupBy("_row").agg(F.collect_list("starts").alias("_starts"))
+    repeats = find_repeats(texts, window).withColumnRenamed("starts", "_starts")
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
     def keep(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for value, parts in zip(*batch):
+            for value, found in zip(*batch):
                 words = value.encode("utf-8", "replace").split() if isinstance(value, str) else []
                 removed = 0
-                if parts is not None:
-                    starts = np.frombuffer(b"".join(parts), np.uint32)
+                if found is not None:
+                    starts = np.frombuffer(found, np.uint32)
                     turns = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + np.uint32(window), minlength=len(words) + 1)
                     kept = np.cumsum(turns)[:-1] == 0
                     removed = int(len(words) - kept.sum())
