@@ -12,7 +12,7 @@ most d n-grams agree fully in at least one of d + 1 groups. The hash of a
 group's content is the key of a block, and each block has its tree.
 
 Only connected texts are asked for, not all pairs. So the first pass compares
-each text of a block with the block's first text only. The trees then search
+each text of a block with the block's most central text only. The trees then search
 the blocks whose texts are not yet connected. A thousand near copies cost a
 thousand comparisons, and no link between different components is missed.
 """
@@ -24,14 +24,15 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlscope.llm.components import connected_components
 from crawlscope.llm.word_hashes import hash_words, mix, run_hashes
 from crawlscope.session import ensure_checkpoint_dir
 
-DIMENSIONS = 32  # groups whose counts make a point
+DIMENSIONS = 256  # groups whose counts make a point
+COARSE = 32  # dimensions that inner nodes of a tree have
 LEAF = 32
 TILE = 1_000  # points of a block searched in one go
 LOT_BYTES = 4 << 20
@@ -97,44 +98,65 @@ def block_keys(members: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def may_link(shared: np.ndarray, size: int | np.ndarray, other: int | np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these sizes can be linked if they share at most so many n-grams."""
+    return shared * (100 + percent) >= percent * (size + other)
+
+
 class CountTree:
     """An R-tree over count vectors, packed level by level from points in order of size and first counts."""
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray):
-        self.order = np.lexsort((points[:, 1], points[:, 0], sizes))
+        coarse = points.reshape(len(points), -1, COARSE).sum(axis=1)
+        self.order = np.lexsort((coarse[:, 1], coarse[:, 0], sizes))
         self.points, self.sizes = points[self.order], sizes[self.order]
-        self.levels = []  # per level: each node's largest counts, smallest and largest size
-        tops, low, high = self.points, self.sizes, self.sizes
-        while len(tops) > 1:
+        level = (coarse[self.order], self.sizes, self.sizes)
+        self.levels = [level]  # per level, from the root: largest counts, smallest and largest size of each node
+        while len(level[0]) > 1:
+            tops, low, high = level
             cuts = np.arange(0, len(tops), LEAF)
-            tops = np.maximum.reduceat(tops, cuts, axis=0)
-            low, high = np.minimum.reduceat(low, cuts), np.maximum.reduceat(high, cuts)
-            self.levels.insert(0, (tops, low, high))
+            level = (np.maximum.reduceat(tops, cuts, axis=0), np.minimum.reduceat(low, cuts), np.maximum.reduceat(high, cuts))
+            self.levels.insert(0, level)
 
     def search(self, point: np.ndarray, size: int, percent: int) -> np.ndarray:
-        """Places of the points that may reach `percent` with this one."""
-        at = np.zeros(1, np.int64)
-        for tops, low, high in [*self.levels, (self.points, self.sizes, self.sizes)]:
-            at = at[at < len(tops)]
-            shared = np.minimum(tops[at], point).sum(axis=1)
-            # overlap * 100 >= percent * union, with the union at its least: size + low - overlap
-            fits = (shared * (100 + percent) >= percent * (size + low[at])) & (high[at] * 100 >= percent * size) & (low[at] * percent <= 100 * size)
-            at = at[fits]
-            if tops is not self.points:
+        """Places of the points that may be linked with this one."""
+        coarse, at = point.reshape(-1, COARSE).sum(axis=0), np.zeros(1, np.int64)
+        for depth, (tops, low, high) in enumerate(self.levels):
+            if depth:
                 at = (at[:, None] * LEAF + np.arange(LEAF)).ravel()
-        return self.order[at]
+                at = at[at < len(tops)]
+            fits = may_link(np.minimum(tops[at], coarse).sum(axis=1), size, low[at], percent)
+            at = at[fits & (high[at] * 100 >= percent * size) & (low[at] * percent <= 100 * size)]
+        return self.order[at[may_link(np.minimum(self.points[at], point).sum(axis=1), size, self.sizes[at], percent)]]
+
+
+def _pack(point: np.ndarray) -> bytes:
+    """Counts up to 255 in a byte each; what lies above is summed up in one more dimension.
+
+    The sum of smaller counts stays a bound, if no longer quite as sharp.
+    """
+    return np.minimum(point, 255).astype(np.uint8).tobytes() + np.array([np.maximum(point - 255, 0).sum()], "<u4").tobytes()
+
+
+def _points(column: pd.Series) -> np.ndarray:
+    """Packed points as rows of counts; the extra dimension leads a block of its own."""
+    raw = np.frombuffer(b"".join(column), np.uint8).reshape(-1, DIMENSIONS + 4)
+    out = np.zeros((len(raw), DIMENSIONS + COARSE), np.int64)
+    out[:, :DIMENSIONS] = raw[:, :DIMENSIONS]
+    out[:, DIMENSIONS] = np.ascontiguousarray(raw[:, DIMENSIONS:]).view("<u4")[:, 0]
+    return out
 
 
 def describe(docs: DataFrame, n: int, percent: int, keys: bool) -> DataFrame:
-    """Per row of `docs` (`_row`, `_text`): size, hash and point of its set; or the keys of each set, once a task."""
+    """Per row of `docs` (`_row`, `_id`, `_text`): size, hash and point of its set; or the keys of each set, once a task."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for row, members in zip(batch["_row"], shingle_sets(list(batch["_text"]), n)):
+            for row, key, members in zip(batch["_row"], batch["_id"].astype("Int64"), shingle_sets(list(batch["_text"]), n)):
                 point = np.bincount((members % np.uint64(DIMENSIONS)).astype(np.int64), minlength=DIMENSIONS)
-                out.append((row, len(members), int(_set_hash(members)), point.astype(np.int32)))
-            yield pd.DataFrame(out, columns=["_row", "size", "set", "point"])
+                out.append((row, key, len(members), int(_set_hash(members)), _pack(point)))
+            yield pd.DataFrame(out, columns=["_row", "_id", "size", "set", "point"]).astype({"_id": "Int64"})
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: set[int] = set()
@@ -151,7 +173,7 @@ def describe(docs: DataFrame, n: int, percent: int, keys: bool) -> DataFrame:
 
     if keys:
         return docs.select("_text").mapInPandas(blocks, "key long, set long")
-    return docs.select("_row", "_text").mapInPandas(sets, "_row long, size long, set long, point array<int>")
+    return docs.select("_row", "_id", "_text").mapInPandas(sets, "_row long, _id long, size long, set long, point binary")
 
 
 def _set_hash(members: np.ndarray) -> np.int64:
@@ -159,17 +181,16 @@ def _set_hash(members: np.ndarray) -> np.int64:
     return mix(np.array([total], np.uint64)).view(np.int64)[0]
 
 
-def may_link(percent: int) -> Column:
-    """Whether two sets (`size_a`, `point_a`, `size_b`, `point_b`) pass the bound of their counts."""
-    shared = F.aggregate(F.zip_with("point_a", "point_b", lambda a, b: F.least(a, b)), F.lit(0), lambda s, x: s + x)
-    return shared * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))
-
-
 def link(pairs: DataFrame, sets: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs of sets (`a`, `b`) that are linked: first by their points, then by their texts."""
     one = sets.select(F.col("set").alias("a"), F.col("size").alias("size_a"), F.col("point").alias("point_a"), F.col("first").alias("row_a"))
     other = sets.select(F.col("set").alias("b"), F.col("size").alias("size_b"), F.col("point").alias("point_b"), F.col("first").alias("row_b"))
-    likely = pairs.join(one, "a").join(other, "b").where(may_link(percent)).select("a", "b", "row_a", "row_b")
+
+    @F.pandas_udf("boolean")
+    def likely(point_a: pd.Series, size_a: pd.Series, point_b: pd.Series, size_b: pd.Series) -> pd.Series:
+        return pd.Series(may_link(np.minimum(_points(point_a), _points(point_b)).sum(axis=1), size_a.to_numpy(), size_b.to_numpy(), percent))
+
+    close = pairs.join(one, "a").join(other, "b").where(likely("point_a", "size_a", "point_b", "size_b")).select("a", "b", "row_a", "row_b")
 
     @F.pandas_udf("boolean")
     def linked(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -179,12 +200,26 @@ def link(pairs: DataFrame, sets: DataFrame, texts: DataFrame, n: int, percent: i
             out.append(100 * shared >= percent * (len(x) + len(y) - shared))
         return pd.Series(out, dtype=bool)
 
-    with_texts = likely.join(texts.select(F.col("_row").alias("row_a"), F.col("_text").alias("text_a")), "row_a").join(
+    with_texts = close.join(texts.select(F.col("_row").alias("row_a"), F.col("_text").alias("text_a")), "row_a").join(
         texts.select(F.col("_row").alias("row_b"), F.col("_text").alias("text_b")), "row_b"
     )
     return with_texts.where(linked("text_a", "text_b")).select("a", "b")
 
 
+def central_pairs(shared: DataFrame) -> DataFrame:
+    """Each set of a block (`key`, `set`) with the block's centre, as pairs `a` < `b`.
+
+    Copies that were edited on their own are closer to the original than to
+    each other, and so share more keys with it. The set that meets the most
+    others over all its blocks is taken as the centre.
+    """
+    sizes = shared.groupBy("key").agg((F.count(F.lit(1)) - 1).alias("others"))
+    meetings = shared.join(sizes, "key").groupBy("set").agg(F.sum("others").alias("met"))
+    centres = shared.join(meetings, "set").groupBy("key").agg(F.max(F.struct("met", "set"))["set"].alias("centre"))
+    pairs = shared.join(centres, "key").where("set <> centre")
+    return pairs.select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b")).distinct()
+
+
 def unresolved_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets of one block (`block`, `set`, `component`, `size`, `point`) that pass the bound but aren't connected.
 
@@ -200,12 +235,12 @@ def unresolved_pairs(members: DataFrame, percent: int) -> DataFrame:
         found = []
         for (_, low, high), block in part.groupby(["block", "low", "high"]):
             tree_side, asking = block[block["tile"] == low], block[block["tile"] == high]
-            points, sizes = np.stack(list(tree_side["point"])) if len(tree_side) else np.empty((0, DIMENSIONS)), tree_side["size"].to_numpy()
-            if not len(points):
+            if not len(tree_side) or not len(asking):
                 continue
-            tree, labels, of = CountTree(points, sizes), tree_side["set"].to_numpy(), tree_side["component"].to_numpy()
-            for label, component, size, point in zip(asking["set"], asking["component"], asking["size"], asking["point"]):
-                near = tree.search(np.asarray(point), size, percent)
+            tree = CountTree(_points(tree_side["point"]), tree_side["size"].to_numpy())
+            labels, of = tree_side["set"].to_numpy(), tree_side["component"].to_numpy()
+            for label, component, size, point in zip(asking["set"], asking["component"], asking["size"], _points(asking["point"])):
+                near = tree.search(point, size, percent)
                 near = near[of[near] != component]
                 found += [(min(label, x), max(label, x)) for x in labels[near].tolist()]
         return pd.DataFrame(sorted(set(found)), columns=["a", "b"], dtype="int64")
@@ -235,8 +270,8 @@ def link_similar(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "
     ensure_checkpoint_dir(docs.sparkSession)
     others = [c for c in docs.columns if c not in ("n_shingles", "component_id")]
     numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    texts = numbered.select("_row", F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text"))
-    rows = numbered.select("_row", F.col(f"`{doc_id}`").alias("_id")).join(describe(texts, n, percent, keys=False), "_row").checkpoint()
+    texts = numbered.select("_row", F.col(f"`{doc_id}`").cast("long").alias("_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text"))
+    rows = describe(texts, n, percent, keys=False).checkpoint()
     sets = (
         rows.where("size > 0")
         .groupBy("set")
@@ -247,13 +282,13 @@ def link_similar(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "
     block = Window.partitionBy("key")
     shared = (
         describe(texts, n, percent, keys=True)
-        .withColumns({"hub": F.min("set").over(block), "last": F.max("set").over(block)})
-        .where("hub < last")
-        .select("key", "set", "hub")
+        .withColumns({"least": F.min("set").over(block), "last": F.max("set").over(block)})
+        .where("least < last")
+        .select("key", "set")
         .distinct()
         .checkpoint()
     )
-    stars = shared.where("set <> hub").select(F.col("hub").alias("a"), F.col("set").alias("b")).distinct()
+    stars = central_pairs(shared)
     links = link(stars, sets, texts, n, percent).checkpoint()
     found = connected_components(links)
 
