@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -50,17 +51,23 @@ class Encoder:
     """Encodes and decodes single texts; holds the automaton and what it has learnt of the vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
-        import ahocorasick
-
         self.vocabulary = vocabulary
         self.compatible: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
-        self.automaton = ahocorasick.Automaton()
-        for piece in vocabulary.ids:
-            if len(piece) == 1 or self.merge(piece) == [piece]:  # others can never come out of merging
-                self.automaton.add_word(piece, piece)
-        self.automaton.make_automaton()
         self.decoded = [piece.replace(SPACE, " ") for piece in vocabulary.pieces]
+        self.byte_values = {i: b for b, i in vocabulary.bytes.items()}
+        self.odd = np.isin(np.arange(len(self.decoded)), [*self.byte_values, *vocabulary.silent, vocabulary.unknown])
+
+    @cached_property
+    def automaton(self):
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for piece in self.vocabulary.ids:
+            if len(piece) == 1 or self.merge(piece) == [piece]:  # others can never come out of merging
+                automaton.add_word(piece, piece)
+        automaton.make_automaton()
+        return automaton
 
     def merge(self, text: str) -> list[str]:
         """Merge neighbours by falling score, leftmost first; only for the few characters of one or two tokens."""
@@ -115,9 +122,8 @@ class Encoder:
         v, decoded = self.vocabulary, self.decoded
         if not len(ids):
             return ""
-        values = {i: b for b, i in v.bytes.items()}
-        odd = np.isin(ids, [*v.bytes.values(), *v.silent, v.unknown])
-        if not odd.any():
+        values = self.byte_values
+        if not self.odd[ids].any():
             text = "".join([decoded[i] for i in ids.tolist()])
         else:
             out, raw = [], bytearray()
