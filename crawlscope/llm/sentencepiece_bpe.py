@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 SPACE = "\u2581"
 WORDS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 CACHED_WORDS = 300_000
+CACHED_PAIRS = 1_000_000
 
 
 class Vocabulary:
@@ -84,7 +85,9 @@ class Encoder:
     def follows(self, left: str, right: str) -> bool:
         pair = (left, right)
         if (known := self.compatible.get(pair)) is None:
-            known = self.compatible[pair] = self.merge(left + right) == [left, right]
+            known = self.merge(left + right) == [left, right]
+            if len(self.compatible) < CACHED_PAIRS:
+                self.compatible[pair] = known
         return known
 
     def encode_word(self, word: str) -> list[int]:
@@ -139,6 +142,12 @@ class Encoder:
         return text[1:] if v.pieces[ids[0]].startswith(SPACE) else text
 
 
+@lru_cache(maxsize=1)
+def encoder_of(model: bytes) -> Encoder:
+    """The encoder of a model file's content; a Python worker keeps what it has learnt from task to task."""
+    return Encoder(Vocabulary(model))
+
+
 def _text(raw: bytearray) -> str:
     """Valid UTF-8 sequences as text, each other byte as one replacement character."""
     out = []
@@ -161,7 +170,7 @@ def encode(docs: DataFrame, text: Column, model: bytes) -> Column:
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(Vocabulary(shared.value))
+        encoder = encoder_of(shared.value)
         for texts in batches:
             yield pd.Series([encoder.encode(t if isinstance(t, str) else "") for t in texts], dtype=object)
 
@@ -174,7 +183,7 @@ def decode(docs: DataFrame, ids: Column, model: bytes) -> Column:
 
     @F.pandas_udf("string")
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(Vocabulary(shared.value))
+        encoder = encoder_of(shared.value)
         for rows in batches:
             yield pd.Series([encoder.decode(np.asarray(() if x is None else x, np.int32)) for x in rows], dtype=object)
 
