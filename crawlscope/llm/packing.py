@@ -23,7 +23,6 @@ import zlib
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -37,7 +36,6 @@ CACHED_WORDS = 400_000
 MAX_PADDING = 1 / 128  # of a sequence; fuller ones are wanted before documents are cut
 
 
-@lru_cache(maxsize=1)  # a Python worker keeps what it has learnt from task to task
 def word_tokenizer(tokenizer_json: str, end_id: int):
     """A function from a text to its ids as little-endian 32-bit bytes, ending in `end_id`.
 
