@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 
 from crawlscope.llm.components import connected_components
 from crawlscope.llm.word_hashes import hash_words, mix, run_hashes
-from crawlscope.session import ensure_checkpoint_dir
+from crawlscope.session import ensure_checkpoint_dir, run_folder
 
+SPARE = 4  # one group more for so many that linked sets may differ in
 DIMENSIONS = 256  # groups whose counts make a point
 COARSE = 32  # dimensions that inner nodes of a tree have
 LEAF = 32
@@ -75,9 +76,10 @@ def size_classes(percent: int) -> np.ndarray:
 def block_keys(members: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set, of which two sets linked at `percent` share one at least.
 
-    With `spare` groups more than that takes, one of the shared groups isn't
-    empty, unless a set has more than `spare` empty ones; such a set gets keys
-    for these too.
+    Of `differ + 1 + spare` groups, linked sets agree in all but `differ`. So
+    they also agree in one of their first `differ + 1` groups, in any order that
+    depends on a group's content alone. The fullest groups come first: a group
+    of one n-gram would bring together all texts that quote the same passage.
     """
     lows, out = size_classes(percent), []
     own = int(np.searchsorted(lows, len(members), "right")) - 1
@@ -85,16 +87,16 @@ def block_keys(members: np.ndarray, percent: int) -> np.ndarray:
     for size_class in range(max(0, own - 1), own + 1):
         # |A xor B| <= (1 - t) |A or B| <= (1 - t) / t * |A|, for the smaller set A
         differ = (100 - percent) * int(lows[size_class + 1] - 1) // percent
-        spare = 0 if not differ else 1 + differ // 100
+        spare = -(-differ // SPARE)
         groups = differ + 1 + spare
         group = (members % np.uint64(groups)).astype(np.int64)
         order = np.argsort(group, kind="stable")
         found = np.flatnonzero(np.diff(group[order], prepend=-1))
-        content, which = np.add.reduceat(mixed[order], found), group[order][found]
-        if groups - len(found) > spare:
-            empty = np.setdiff1d(np.arange(groups), which)
-            content, which = np.append(content, np.zeros(len(empty), np.uint64)), np.append(which, empty)
-        out.append(mix(content + mix(which.astype(np.uint64) + np.uint64(size_class << 40) + np.uint64(1))))
+        content = np.zeros(groups, np.uint64)
+        content[group[order][found]] = np.add.reduceat(mixed[order], found)
+        keys = mix(content + mix(np.arange(groups, dtype=np.uint64) + np.uint64(size_class << 40) + np.uint64(1)))
+        fullest = np.lexsort((keys, -np.bincount(group, minlength=groups)))
+        out.append(keys[fullest[: differ + 1]])
     return np.concatenate(out)
 
 
@@ -190,7 +192,11 @@ def link(pairs: DataFrame, sets: DataFrame, texts: DataFrame, n: int, percent: i
     def likely(point_a: pd.Series, size_a: pd.Series, point_b: pd.Series, size_b: pd.Series) -> pd.Series:
         return pd.Series(may_link(np.minimum(_points(point_a), _points(point_b)).sum(axis=1), size_a.to_numpy(), size_b.to_numpy(), percent))
 
-    close = pairs.join(one, "a").join(other, "b").where(likely("point_a", "size_a", "point_b", "size_b")).select("a", "b", "row_a", "row_b")
+    # Written as a table, whose size Spark knows: while it is small, only texts of pairs are shuffled.
+    folder = run_folder(pairs.sparkSession, "close-pairs")
+    close = pairs.join(one, "a").join(other, "b").where(likely("point_a", "size_a", "point_b", "size_b"))
+    close.select("a", "b", "row_a", "row_b").write.parquet(folder)
+    close = pairs.sparkSession.read.parquet(folder)
 
     @F.pandas_udf("boolean")
     def linked(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -200,21 +206,20 @@ def link(pairs: DataFrame, sets: DataFrame, texts: DataFrame, n: int, percent: i
             out.append(100 * shared >= percent * (len(x) + len(y) - shared))
         return pd.Series(out, dtype=bool)
 
-    with_texts = close.join(texts.select(F.col("_row").alias("row_a"), F.col("_text").alias("text_a")), "row_a").join(
-        texts.select(F.col("_row").alias("row_b"), F.col("_text").alias("text_b")), "row_b"
-    )
-    return with_texts.where(linked("text_a", "text_b")).select("a", "b")
+    left = texts.withColumnsRenamed({"_row": "row_a", "_text": "text_a"}).join(close, "row_a").select("a", "b", "row_b", "text_a")
+    right = texts.withColumnsRenamed({"_row": "row_b", "_text": "text_b"}).join(close.select("row_b").distinct(), "row_b", "left_semi")
+    return left.join(right.select("row_b", "text_b"), "row_b").where(linked("text_a", "text_b")).select("a", "b")
 
 
 def central_pairs(shared: DataFrame) -> DataFrame:
-    """Each set of a block (`key`, `set`) with the block's centre, as pairs `a` < `b`.
+    """Each set of a block (`key`, `set`, `weight`) with the block's centre, as pairs `a` < `b`.
 
     Copies that were edited on their own are closer to the original than to
     each other, and so share more keys with it. The set that meets the most
     others over all its blocks is taken as the centre.
     """
     sizes = shared.groupBy("key").agg((F.count(F.lit(1)) - 1).alias("others"))
-    meetings = shared.join(sizes, "key").groupBy("set").agg(F.sum("others").alias("met"))
+    meetings = shared.join(sizes, "key").groupBy("set").agg(F.sum(F.col("others") * F.col("weight")).alias("met"))
     centres = shared.join(meetings, "set").groupBy("key").agg(F.max(F.struct("met", "set"))["set"].alias("centre"))
     pairs = shared.join(centres, "key").where("set <> centre")
     return pairs.select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b")).distinct()
@@ -279,13 +284,14 @@ def link_similar(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "
         .checkpoint()
     )
 
+    # Blocks of the same sets are one block, whose weight is their number.
     block = Window.partitionBy("key")
     shared = (
         describe(texts, n, percent, keys=True)
-        .withColumns({"least": F.min("set").over(block), "last": F.max("set").over(block)})
+        .withColumns({"least": F.min("set").over(block), "last": F.max("set").over(block), "all": F.bit_xor(F.xxhash64("set")).over(block)})
         .where("least < last")
-        .select("key", "set")
-        .distinct()
+        .groupBy(F.xxhash64("least", "last", "all").alias("key"), "set")
+        .agg(F.count(F.lit(1)).alias("weight"))
         .checkpoint()
     )
     stars = central_pairs(shared)
@@ -293,10 +299,8 @@ def link_similar(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "
     found = connected_components(links)
 
     labelled = shared.join(found, shared["set"] == found["node"], "left").select("key", "set", F.coalesce("component", "set").alias("component"))
-    open_keys = labelled.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("block")
-    ).where("low < high")
-    members = labelled.join(open_keys.groupBy("block").agg(F.min("key").alias("key")), "key").join(sets.select("set", "size", "point"), "set")
+    open_keys = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = labelled.join(open_keys.select(F.col("key").alias("block")), F.col("key") == F.col("block")).join(sets.select("set", "size", "point"), "set")
     more = unresolved_pairs(members.select("block", "set", "component", "size", "point"), percent).join(stars, ["a", "b"], "left_anti")
     links = links.union(link(more, sets, texts, n, percent)).checkpoint()
 
