@@ -299,7 +299,9 @@ def link_similar(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "
     found = connected_components(links)
 
     labelled = shared.join(found, shared["set"] == found["node"], "left").select("key", "set", F.coalesce("component", "set").alias("component"))
-    open_keys = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    # The two sets of a block of two have been compared already.
+    ends = [F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("sets")]
+    open_keys = labelled.groupBy("key").agg(*ends).where("low < high and sets > 2")
     members = labelled.join(open_keys.select(F.col("key").alias("block")), F.col("key") == F.col("block")).join(sets.select("set", "size", "point"), "set")
     more = unresolved_pairs(members.select("block", "set", "component", "size", "point"), percent).join(stars, ["a", "b"], "left_anti")
     links = links.union(link(more, sets, texts, n, percent)).checkpoint()
