@@ -37,6 +37,7 @@ COARSE = 32  # dimensions that inner nodes of a tree have
 LEAF = 32
 TILE = 1_000  # points of a block searched in one go
 LOT_BYTES = 4 << 20
+LOT_SETS = 2_000  # sets of small blocks searched by one call
 
 
 def _lots(texts: list[str | None]) -> Iterator[list[bytes]]:
@@ -225,7 +226,7 @@ def central_pairs(shared: DataFrame) -> DataFrame:
     return pairs.select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b")).distinct()
 
 
-def unresolved_pairs(members: DataFrame, percent: int) -> DataFrame:
+def unresolved_pairs(members: DataFrame, percent: int, lots: int) -> DataFrame:
     """Pairs of sets of one block (`block`, `set`, `component`, `size`, `point`) that pass the bound but aren't connected.
 
     A block of many points is searched tile by tile, so no task holds all of it.
@@ -233,29 +234,32 @@ def unresolved_pairs(members: DataFrame, percent: int) -> DataFrame:
     tiles = members.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("tiles"))
     tiled = members.join(tiles, "block").withColumn("tile", F.pmod(F.col("set"), F.col("tiles")))
     meeting = tiled.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))).select(
-        "block", F.least("tile", "with").alias("low"), F.greatest("tile", "with").alias("high"), "tile", "set", "component", "size", "point"
+        "block", "tiles", F.least("tile", "with").alias("low"), F.greatest("tile", "with").alias("high"), "tile", "set", "component", "size", "point"
     )
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for (_, low, high), block in part.groupby(["block", "low", "high"]):
-            tree_side, asking = block[block["tile"] == low], block[block["tile"] == high]
-            if not len(tree_side) or not len(asking):
+        part = part.sort_values(["block", "low", "high"])
+        blocks, low, high, tile, sets, of, sizes = (part[c].to_numpy() for c in ("block", "low", "high", "tile", "set", "component", "size"))
+        cuts = np.flatnonzero((np.diff(blocks) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
+        found: set[tuple[int, int]] = set()
+        for first, last in zip([0, *cuts], [*cuts, len(part)]):
+            own, points = np.arange(first, last), _points(part["point"].iloc[first:last])
+            inside, asking = own[tile[first:last] == low[first]], own[tile[first:last] == high[first]]
+            if low[first] == high[first]:  # one side of each open pair lies outside the largest component
+                names, counts = np.unique(of[own], return_counts=True)
+                asking = own[of[own] != names[counts.argmax()]]
+            if not len(inside) or not len(asking):
                 continue
-            tree = CountTree(_points(tree_side["point"]), tree_side["size"].to_numpy())
-            labels, of = tree_side["set"].to_numpy(), tree_side["component"].to_numpy()
-            for label, component, size, point in zip(asking["set"], asking["component"], asking["size"], _points(asking["point"])):
-                near = tree.search(point, size, percent)
-                near = near[of[near] != component]
-                found += [(min(label, x), max(label, x)) for x in labels[near].tolist()]
-        return pd.DataFrame(sorted(set(found)), columns=["a", "b"], dtype="int64")
-
-    return (
-        meeting.withColumn("lot", F.pmod(F.xxhash64("block", "low", "high"), F.lit(4_096)))
-        .groupBy("lot")
-        .applyInPandas(search, "a long, b long")
-        .distinct()
-    )
+            tree = CountTree(points[inside - first], sizes[inside])
+            for i in asking:
+                near = inside[tree.search(points[i - first], sizes[i], percent)]
+                found.update((min(x, sets[i]), max(x, sets[i])) for x in sets[near[of[near] != of[i]]])
+        return pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
+
+    # Small blocks go together in lots, whose number grows with the sets; two tiles of a large one are a lot of their own.
+    unit = F.xxhash64("block", "low", "high")
+    lot = F.when(F.col("tiles") > 1, unit).otherwise(F.pmod(unit, F.lit(lots)))
+    return meeting.withColumn("lot", lot).groupBy("lot").applyInPandas(search, "a long, b long").distinct()
 
 
 def link_similar(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -303,7 +307,8 @@ def link_similar(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "
     ends = [F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("sets")]
     open_keys = labelled.groupBy("key").agg(*ends).where("low < high and sets > 2")
     members = labelled.join(open_keys.select(F.col("key").alias("block")), F.col("key") == F.col("block")).join(sets.select("set", "size", "point"), "set")
-    more = unresolved_pairs(members.select("block", "set", "component", "size", "point"), percent).join(stars, ["a", "b"], "left_anti")
+    lots = shared.count() // LOT_SETS + 1
+    more = unresolved_pairs(members.select("block", "set", "component", "size", "point"), percent, lots).join(stars, ["a", "b"], "left_anti")
     links = links.union(link(more, sets, texts, n, percent)).checkpoint()
 
     found = connected_components(links).join(sets.select(F.col("set").alias("node"), "least_id"), "node")
