@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlscope.llm import exact_dedup, jobs, language_id, pii, similarity_join
+from crawlscope.llm.row_numbers import number_rows
 from crawlscope.session import run_folder
 
 LEAST_SCORE = 0.5
@@ -31,10 +32,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of each group of texts that share 80 % of their five-word shingles."""
-    numbered = docs.withColumn("_nth", F.monotonically_increasing_id())
-    linked = similarity_join.link_similar(numbered.select("_nth", "text"), n=5, percent=80, doc_id="_nth")
-    dropped = linked.where("component_id <> _nth").select("_nth")
-    return numbered.join(dropped, "_nth", "left_anti").drop("_nth")
+    numbered = number_rows(docs)
+    linked = similarity_join.link_rows(numbered.withColumn("_id", F.col("_row")), n=5, percent=80, doc_id="_id", text="text")
+    return numbered.join(linked.where("component_id <> _row"), "_row", "left_anti").drop("_row")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlscope.llm.row_numbers import number_rows
 from crawlscope.session import ensure_checkpoint_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -54,17 +55,19 @@ def mark_duplicates(docs: DataFrame, index: DigestIndex, doc_id: str = "doc_id",
     the largest id stays; a NULL id is smaller than any other; of rows equal in
     id too, one stays. Texts that an earlier batch brought are all dropped in
     favour of the earlier row. Columns of `docs` with these names are replaced.
-
-    Rows are told apart by their position in the input, so `docs` should be a
-    table scan or a checkpoint, which a retried task reads in the same order.
     """
+    return _mark_rows(number_rows(docs), index, doc_id, text)
+
+
+def _mark_rows(docs: DataFrame, index: DigestIndex, doc_id: str, text: str) -> DataFrame:
+    """`mark_duplicates` for rows that have their `_row` already."""
     ensure_checkpoint_dir(docs.sparkSession)
     results = ("keep_id", "group_size", "kept", "text_sha256")
-    others = [c for c in docs.columns if c not in results and c != text]
+    others = [c for c in docs.columns if c not in (*results, text, "_row")]
     batch = uuid.uuid4().hex
     hashed = docs.select(
         *[F.col(f"`{c}`") for c in others],
-        F.monotonically_increasing_id().alias("_row"),
+        "_row",
         F.unhex(text_digest(F.col(f"`{text}`"))).alias("_digest"),
     ).checkpoint()
     groups = hashed.groupBy(F.col("_digest").alias("digest")).agg(
@@ -88,6 +91,6 @@ def mark_duplicates(docs: DataFrame, index: DigestIndex, doc_id: str = "doc_id",
 
 def drop_duplicates(docs: DataFrame, index: DigestIndex, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of `docs` that stay, with their columns as they were."""
-    dropped = mark_duplicates(docs.select(doc_id, text), index, doc_id, text).where(~F.col("kept")).select("_row")
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = number_rows(docs)
+    dropped = _mark_rows(numbered.select("_row", doc_id, text), index, doc_id, text).where(~F.col("kept")).select("_row")
     return numbered.join(dropped, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

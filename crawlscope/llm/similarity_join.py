@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlscope.llm.components import connected_components
+from crawlscope.llm.row_numbers import number_rows
 from crawlscope.llm.word_hashes import hash_words, mix, run_hashes
 from crawlscope.session import ensure_checkpoint_dir, run_folder
 
@@ -272,13 +273,16 @@ def link_similar(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "
     n-gram. Texts without words, and NULL, have none and are linked with
     nothing. Rows with a NULL id are linked like others, but an id that isn't
     NULL comes before NULL. Columns of `docs` with the results' names are replaced.
-
-    `docs` should be a table scan or a checkpoint, which a retried task reads
-    in the same order.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     others = [c for c in docs.columns if c not in ("n_shingles", "component_id")]
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = number_rows(docs)
+    results = link_rows(numbered, n, percent, doc_id, text)
+    return numbered.select("_row", *[F.col(f"`{c}`") for c in others]).join(results, "_row").drop("_row")
+
+
+def link_rows(numbered: DataFrame, n: int, percent: int, doc_id: str, text: str) -> DataFrame:
+    """`n_shingles` and `component_id` as in `link_similar`, for each `_row` that `number_rows` gave."""
+    ensure_checkpoint_dir(numbered.sparkSession)
     texts = numbered.select("_row", F.col(f"`{doc_id}`").cast("long").alias("_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text"))
     rows = describe(texts, n, percent, keys=False).checkpoint()
     sets = (
@@ -315,7 +319,6 @@ def link_similar(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "
     classes = found.groupBy("component").agg(F.min("least_id").alias("component_id"))
     reached = sets.select("set", "least_id").join(found.select(F.col("node").alias("set"), "component"), "set", "left").join(classes, "component", "left")
     by_set = reached.select("set", F.coalesce("component_id", "least_id").alias("component_id"))
-    results = rows.join(by_set, "set", "left").select(
+    return rows.join(by_set, "set", "left").select(
         "_row", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("_id")).alias("component_id")
     )
-    return numbered.select("_row", *[F.col(f"`{c}`") for c in others]).join(results, "_row").drop("_row")

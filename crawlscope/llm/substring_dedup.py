@@ -23,6 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlscope.llm.row_numbers import number_rows
 from crawlscope.llm.word_hashes import hash_words, run_hashes
 
 PREFIXES = (1, 2, 4, 8)
@@ -200,12 +201,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", te
     document; NULL ids come first; rows equal in id come in input order. Added
     columns: `n_words`, `n_removed` and `kept_text`, the kept words joined by
     one space. NULL texts have no words. Columns with these names are replaced.
-
-    `docs` should be a table scan or a checkpoint, which a retried task reads
-    in the same order.
     """
     others = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept_text")]
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = number_rows(docs)
     texts = numbered.select(
         "_row",
         F.coalesce(F.col(f"`{doc_id}`").cast("long"), F.lit(-(1 << 63)).cast("long")).alias("_id"),

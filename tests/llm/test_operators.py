@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crawlscope.llm import exact_dedup, language_id, packing, pii, sentencepiece_bpe, similarity_join, substring_dedup, syncmers, toxicity, url_filters
+from crawlscope.llm import exact_dedup, language_id, packing, pii, row_numbers, sentencepiece_bpe, similarity_join, substring_dedup, syncmers, toxicity, url_filters
 from crawlscope.session import run_folder
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "su", "ta") for b in ("ra", "vi", "go", "pe")]
@@ -85,6 +85,57 @@ def test_links_match_all_pairs(spark):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+@pytest.fixture
+def recut(spark, monkeypatch):
+    """Makes Spark cut files anew after a function has run, as it does when an executor comes or goes."""
+    name = "spark.sql.files.maxPartitionBytes"
+
+    def after(module, function):
+        run = getattr(module, function)
+
+        def wrapped(*args, **more):
+            out = run(*args, **more)
+            spark.conf.set(name, "128m")
+            return out
+
+        monkeypatch.setattr(module, function, wrapped)
+
+    spark.conf.set(name, "2k")
+    yield after
+    spark.conf.unset(name)
+
+
+def in_row_groups(spark, values, name):
+    """One file that can be read in many parts."""
+    path = run_folder(spark, name)
+    rows = spark.createDataFrame(list(enumerate(values)), "doc_id long, text string").coalesce(1).sortWithinPartitions("doc_id")
+    rows.write.option("parquet.block.size", 2048).option("parquet.block.size.row.check.min", 10).option("parquet.page.size.row.check.min", 10).parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_rows_keep_their_numbers_when_files_are_cut_anew(spark, recut):
+    docs = in_row_groups(spark, [f"{i} " + " ".join(texts(8)[9:12]) for i in range(2000)], "cut")
+    assert docs.rdd.getNumPartitions() > 1
+    before = {r.doc_id: r._row for r in row_numbers.number_rows(docs.select("doc_id")).collect()}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    assert before == {r.doc_id: r._row for r in row_numbers.number_rows(docs.select("doc_id")).collect()}
+    assert len(set(before.values())) == 2000
+
+
+def test_links_hold_when_files_are_cut_anew(spark, recut):
+    docs = in_row_groups(spark, [" ".join(f"{w}{i // 2}" for w in WORDS) for i in range(2000)], "cut-links")
+    recut(similarity_join, "connected_components")
+    got = {r.doc_id: r.component_id for r in similarity_join.link_similar(docs).collect()}
+    assert got == {i: i // 2 * 2 for i in range(2000)}
+
+
+def test_copies_are_dropped_when_files_are_cut_anew(spark, recut):
+    docs = in_row_groups(spark, [" ".join(f"{w}{i // 2}" for w in WORDS) for i in range(2000)], "cut-copies")
+    recut(exact_dedup.DigestIndex, "add")
+    left = exact_dedup.drop_duplicates(docs, exact_dedup.DigestIndex(spark, run_folder(spark, "cut-index"), 4))
+    assert sorted(r.doc_id for r in left.collect()) == list(range(1, 2000, 2))
+
+
 def test_repeated_windows_match_a_plain_search(spark):
     values = texts(3)
     docs = stored(spark, frame(spark, values), "repeats")
