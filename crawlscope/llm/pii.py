@@ -54,6 +54,9 @@ def _mod_97(value: Column) -> Column:
 
 
 MAIL_CHAR = "[A-Za-z0-9._%+-]"
+SECRET = "(?:password|passwd|secret|token|apikey)"
+ASSIGNED = r"""["']?+[ \t]*+[=:][ \t]*+"""  # as in token=, token = and "token":
+VALUE = "[A-Za-z0-9+/_-]{12,}+"
 KINDS = (
     Kind(
         "email",
@@ -93,8 +96,8 @@ KINDS = (
     ),
     Kind(
         "credential",
-        r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}(?![A-Za-z0-9])|[A-Za-z0-9]*+(?<=password|passwd|secret|token|apikey)[=:][A-Za-z0-9+/_-]{12,})",
-        "AKIA|[=:][A-Za-z0-9+/_-]{12}",
+        rf"(?i)(?<![A-Z0-9])(?:AKIA[A-Z0-9]{{16}}(?![A-Z0-9])|[A-Z0-9]*+(?<={SECRET}){ASSIGNED}(?:\"{VALUE}\"?|'{VALUE}'?|{VALUE}))",
+        f"(?i)AKIA|{SECRET}{ASSIGNED}",
         lambda v: v.rlike("[0-9]"),
         r"(?i)\b(?:password|secret|key|login|token)",
         core=False,

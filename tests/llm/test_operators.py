@@ -209,6 +209,18 @@ def test_personal_data(spark):
     assert masked[0].startswith("é [email] [email] [ip].[ip] 999.1.1.1, [card] x 41") and masked[1] is None and masked[3] == "plain"
 
 
+def test_credentials_in_every_notation(spark):
+    value = "0123456789abcdef0123456789abcdef01234567"  # made up for the test, as are the texts around it
+    found = [f'token = "{value}"', f"TOKEN='{value.upper()}'", f'"apikey": "{value}"', f"Password:\t{value}", f"mysecret={value}"]
+    docs = frame(spark, [f"so {f} on" for f in found] + ["the token = short1", "secret: internationalisation", f"token {value}"])
+    spans = {r.doc_id: [s.value for s in r.spans if s.kind == "credential"] for r in pii.find_personal_data(docs).collect()}
+    masked = {r.doc_id: r.text for r in pii.mask_personal_data(docs).collect()}
+    for i, text in enumerate(found):
+        text = text.removeprefix('"')
+        assert spans[i] == [text] and masked[i].endswith("[credential] on") and value not in masked[i].lower()
+    assert not spans[5] and not spans[6]
+
+
 def test_span_positions_in_long_texts(spark):
     text = "a@b.co, " * 700
     spans = pii.find_personal_data(frame(spark, [text])).first().spans
