@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from crawlscope.jobs import ingest
 from crawlscope.operators import audits as A
-from crawlscope.session import run_folder, use_utc
+from crawlscope.session import ensure_checkpoint_dir, run_folder, use_utc
 from crawlscope.sources.logs import read_access_logs, read_table
 
+LOG = logging.getLogger(__name__)
+
 
 def _logs(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
@@ -25,9 +30,18 @@ def relabel_access_log(spark, folder):
     return spark.read.parquet(target)
 
 
-def ingest_reconciliation(spark, folder):
+def ingest_reconciliation(spark, folder, log: DataFrame | None = None):
+    """Captured requests per day and outcome. Days on which the written log differs are reported as warnings.
+
+    `log` holds the rows that an ingest of these captures wrote; without it, they are ingested into a new log.
+    """
     use_utc(spark)
-    return A.ingest_reconciliation(read_table(spark, folder, "raw_requests"))
+    ensure_checkpoint_dir(spark)
+    outcomes = A.ingest_reconciliation(read_table(spark, folder, "raw_requests")).checkpoint()
+    written = ingest.ingest_requests(spark, folder) if log is None else log
+    for row in A.unreconciled_days(outcomes, written).orderBy("day").collect():
+        LOG.warning("%s: the log has %d rows, but %d requests should have been logged", row.day, row.written, row.expected)
+    return outcomes
 
 
 def ai_search_funnel(spark, folder):

@@ -75,3 +75,13 @@ def test_every_capture_is_accounted_for(spark, request, tables):
     total = outcomes.selectExpr("sum(requests)").first()[0]
     assert total == spark.read.parquet(f"{folder}/raw_requests.parquet").count()
     assert audits.unreconciled_days(outcomes, ingest.ingest_requests(spark, folder)).isEmpty()
+
+
+def test_requests_lost_on_the_way_to_the_log_are_reported(spark, sf001, monkeypatch, caplog):
+    log = ingest.ingest_requests(spark, sf001)
+    jobs.ingest_reconciliation(spark, sf001)
+    assert not caplog.messages
+    lost = log.orderBy("id").first()
+    monkeypatch.setattr(ingest, "ingest_requests", lambda *_: log.where(log["id"] != lost.id))
+    assert jobs.ingest_reconciliation(spark, sf001).columns == ["day", "outcome", "requests"]
+    assert [m[:10] for m in caplog.messages] == [str(lost.timestamp.date())]
