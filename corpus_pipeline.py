@@ -18,8 +18,13 @@ LEAST_SCORE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without a language that can be told; fill in missing language labels."""
+    """Drop texts without a language that can be told; fill in missing language labels.
+
+    If no text is labelled, no language can be learnt, and all texts with a letter stay.
+    """
     model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = docs.withColumn("_judged", language_id.predict(docs, model, F.col("text")))
     told = judged.where((F.col("_judged.lang_pred") != language_id.UNDETERMINED) & (F.col("_judged.score") >= LEAST_SCORE))
     return told.withColumn("lang", F.coalesce("lang", "_judged.lang_pred")).drop("_judged")

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from crawlscope.llm import exact_dedup, language_id, packing, pii, row_numbers, sentencepiece_bpe, similarity_join, substring_dedup, syncmers, toxicity, url_filters
 from crawlscope.session import run_folder
 
@@ -259,6 +260,11 @@ def test_languages_on_held_out_texts(spark):
     assert all(r.j.lang_pred == "und" and r.j.score == 0 for r in odd)
 
 
+def test_texts_without_any_label_stay(spark):
+    docs = frame(spark, ["some words", "été", "語", "", None, "12 !"]).withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {0, 1, 2}
+
+
 def test_toxicity_chain(spark):
     pick = random.Random(7)
     rows = []
