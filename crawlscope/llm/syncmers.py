@@ -1,11 +1,13 @@
 """Fingerprints of texts by closed syncmers.
 
-A run of `K` words is chosen when the smallest hash of its inner word pairs
+A run of `K` tokens is chosen when the smallest hash of its inner token pairs
 lies at its first or last place. The choice depends on the run alone, not on
-its surroundings, so an edit can only disturb the runs that it touches. The
-chosen runs with the smallest hashes, with their places in the text, make the
-fingerprint. Two fingerprints are alike as far as they share anchors that are
-shifted by about the same distance.
+its surroundings, so an edit can only disturb the runs that it touches. All
+chosen runs, with their places in the text, make the fingerprint, so a passage
+has as many anchors in a long text as on its own. Two fingerprints are alike
+as far as they share anchors that are shifted by about the same distance.
+
+Tokens are words.
 
 All of it is built from Spark's own functions; the work stays in the row.
 """
@@ -18,17 +20,28 @@ from pyspark.sql import functions as F
 from crawlscope.llm.expressions import let, words
 
 K = 5
-ANCHORS = 64
-DRIFT = 100  # words by which the shift of an anchor may differ from the middle shift
-HASH_BITS = 40
+DRIFT = 100  # tokens by which the shift of an anchor may differ from the middle shift
 
+# An anchor is one number: its hash, a free bit and its place.
+PLACE_BITS = 24
+HASH_BITS = 37
+LAST_PLACE = (1 << PLACE_BITS) - 1
 
-def closed_syncmers(text: Column) -> Column:
-    """Chosen runs of a text as an array of (hash, place), in order of their place.
 
-    Texts without one, most of them shorter than `K` words, are one run as a
-    whole; texts without words have none.
-    """
+def _hash(anchor: Column) -> Column:
+    return F.shiftright(anchor, PLACE_BITS + 1)
+
+
+def _place(anchor: Column) -> Column:
+    return anchor.bitwiseAND(F.lit(LAST_PLACE))
+
+
+def _anchor(value: Column, place: Column) -> Column:
+    return F.shiftleft(F.shiftrightunsigned(value, 64 - HASH_BITS), PLACE_BITS + 1) + F.least(place, F.lit(LAST_PLACE))
+
+
+def closed_syncmers(tokens: Column) -> Column:
+    """Anchors of an array of tokens, in order of their place; none for fewer than `K`."""
 
     def choose(hashes: Column) -> Column:
         pairs = F.zip_with(
@@ -41,60 +54,61 @@ def closed_syncmers(text: Column) -> Column:
             inner = [F.get(p, i + j) for j in range(K - 1)]
             first, last = inner[0], inner[-1]
             closed = (F.least(*inner[:-1]) >= last) | (F.least(*inner[1:]) >= first)
-            return F.when(closed, F.struct(F.shiftrightunsigned(F.xxhash64(*inner), 64 - HASH_BITS).alias("hash"), i.alias("place")))
+            return F.when(closed, _anchor(F.xxhash64(*inner), i))
 
         runs = let(pairs, lambda p: F.filter(F.transform(F.sequence(F.lit(0), F.size(p) - (K - 1)), lambda i: run(p, i)), lambda r: r.isNotNull()))
-        return F.when(F.size(hashes) >= K, runs)
+        return F.when(F.size(hashes) >= K, runs).otherwise(F.array().cast("array<bigint>"))
 
-    def or_whole(hashes: Column) -> Column:
-        whole = F.array(F.struct(F.shiftrightunsigned(F.xxhash64(hashes), 64 - HASH_BITS).alias("hash"), F.lit(0).alias("place")))
-        return let(
-            choose(hashes),
-            lambda runs: F.when(F.size(hashes) == 0, F.slice(whole, 1, 0)).when(F.coalesce(F.size(runs), F.lit(0)) > 0, runs).otherwise(whole),
-        )
+    return let(F.transform(tokens, lambda t: F.xxhash64(t)), choose)
 
-    return let(F.transform(words(text), lambda w: F.xxhash64(w)), or_whole)
 
+def fingerprint(text: Column) -> Column:
+    """All anchors of a text, each hash once with its first place, in order of hash.
 
-def fingerprint(text: Column, anchors: int = ANCHORS) -> Column:
-    """The `anchors` smallest chosen runs, each hash once with its first place, in order of hash."""
+    A text without chosen runs of words, most of them shorter than `K` words,
+    has one anchor for its words as a whole; texts without words have none.
+    """
 
-    def thin(runs: Column) -> Column:
-        # Sorted by (hash, place), a run is the first of its hash if the one before differs.
-        return F.slice(
-            F.filter(runs, lambda r, i: (i == 0) | (r.hash != F.get(runs, i - 1).hash)), 1, anchors
+    def over_words(tokens: Column) -> Column:
+        whole = F.array(_anchor(F.xxhash64(tokens), F.lit(0)))
+        return let(
+            closed_syncmers(tokens),
+            lambda runs: F.when((F.size(runs) > 0) | (F.size(tokens) == 0), runs).otherwise(whole),
         )
 
-    return let(F.sort_array(closed_syncmers(text)), thin)
+    def first_of_each(anchors: Column) -> Column:
+        return F.filter(anchors, lambda a, i: (i == 0) | (_hash(a) != _hash(F.get(anchors, i - 1))))
+
+    return let(F.sort_array(let(words(text), over_words)), first_of_each)
 
 
 def as_text(anchors: Column) -> Column:
     """A fingerprint as text: `hash@place` in hexadecimal and decimal, joined by blanks."""
-    return F.array_join(F.transform(anchors, lambda a: F.concat(F.hex(a.hash), F.lit("@"), a.place.cast("string"))), " ")
+    return F.array_join(F.transform(anchors, lambda a: F.concat(F.hex(_hash(a)), F.lit("@"), _place(a).cast("string"))), " ")
 
 
-def likeness(a: Column, b: Column, anchors: int = ANCHORS) -> Column:
-    """Estimated share of runs two texts have in common at a steady shift, 0 to 1.
+def likeness(a: Column, b: Column) -> Column:
+    """Share of anchors two texts have in common at a steady shift, 0 to 1.
 
-    Of all hashes of both fingerprints only the smallest count, as these are
-    complete on either side. Two texts without words are alike.
+    Two texts without words are alike.
     """
 
     def compare(both: Column) -> Column:
-        x, y = both.x, both.y
-        hashes = F.slice(F.sort_array(F.array_union(F.transform(x, lambda r: r.hash), F.transform(y, lambda r: r.hash))), 1, anchors)
-        shared = F.array_intersect(
-            F.array_intersect(F.transform(x, lambda r: r.hash), F.transform(y, lambda r: r.hash)), hashes
-        )
-
-        def steady(common: Column) -> Column:
-            places = [F.filter(side, lambda r: F.array_contains(common, r.hash)) for side in (x, y)]
-            shifts = F.sort_array(F.zip_with(places[0], places[1], lambda r, s: r.place - s.place))
-            return let(
-                shifts,
-                lambda s: F.size(F.filter(s, lambda d: F.abs(d - F.get(s, F.floor(F.size(s) / 2).cast("int"))) <= DRIFT)),
-            )
-
-        return let(hashes, lambda h: F.when(F.size(h) == 0, F.lit(1.0)).otherwise(let(shared, steady) / F.size(h)))
+        # The free bit tells the sides apart; equal hashes of both become neighbours, the left one first.
+        marked = F.transform(both.y, lambda r: r + F.lit(1 << PLACE_BITS))
+        return let(F.sort_array(F.concat(both.x, marked)), steady)
+
+    def steady(merged: Column) -> Column:
+        def shift(r: Column, i: Column) -> Column:
+            before = F.get(merged, i - 1)
+            return F.when((i > 0) & (_hash(before) == _hash(r)), _place(before) - _place(r))
+
+        def share(shifts: Column) -> Column:
+            middle = F.get(shifts, F.floor(F.size(shifts) / 2).cast("int"))
+            near = let(middle, lambda m: F.size(F.filter(shifts, lambda d: F.abs(d - m) <= DRIFT)))
+            return near / (F.size(merged) - F.size(shifts))
+
+        shifts = F.sort_array(F.filter(F.transform(merged, shift), lambda d: d.isNotNull()))
+        return F.when(F.size(merged) == 0, F.lit(1.0)).otherwise(let(shifts, share))
 
     return let(F.struct(a.alias("x"), b.alias("y")), compare)

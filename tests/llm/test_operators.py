@@ -250,6 +250,22 @@ def test_fingerprints(spark):
     assert near[0, 1] > 0.5 and near[0, 2] < 0.05
 
 
+def likenesses(spark, pairs):
+    pairs = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string")
+    near = syncmers.likeness(syncmers.fingerprint(F.col("a")), syncmers.fingerprint(F.col("b")))
+    return [r.near for r in pairs.select("i", near.alias("near")).orderBy("i").collect()]
+
+
+def test_long_texts_keep_the_anchors_of_their_passages(spark):
+    words = random.Random(9).choices([f"w{i}" for i in range(3000)], k=20_000)
+    passage, text = " ".join(words[9_000:9_400]), " ".join(words)
+    one = frame(spark, [text, passage]).select("doc_id", syncmers.fingerprint(F.col("text")).alias("p"))
+    hashes = {r.doc_id: {a >> syncmers.PLACE_BITS + 1 for a in r.p} for r in one.collect()}
+    assert len(hashes[1]) > 100 and hashes[1] <= hashes[0]
+    near = likenesses(spark, [(text, passage), (text, " ".join(words[:15_000] + ["new"] * 5_000))])
+    assert 0.015 < near[0] < 0.025 and 0.7 < near[1] < 0.8
+
+
 def test_languages_on_held_out_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
