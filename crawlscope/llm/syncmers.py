@@ -7,7 +7,9 @@ chosen runs, with their places in the text, make the fingerprint, so a passage
 has as many anchors in a long text as on its own. Two fingerprints are alike
 as far as they share anchors that are shifted by about the same distance.
 
-Tokens are words.
+Tokens are words. A word too long to be one, such as a Chinese paragraph or
+encoded data, counts as its characters. Short texts have anchors over their
+characters too, as few of their runs of words would survive an edit.
 
 All of it is built from Spark's own functions; the work stays in the row.
 """
@@ -20,11 +22,14 @@ from pyspark.sql import functions as F
 from crawlscope.llm.expressions import let, words
 
 K = 5
+LONG_WORD = 40  # characters; longer words are taken apart
+SHORT_TEXT = 256  # characters up to which a text has anchors over characters too
 DRIFT = 100  # tokens by which the shift of an anchor may differ from the middle shift
 
-# An anchor is one number: its hash, a free bit and its place.
+# An anchor is one number: whether it is over characters, its hash, a free bit and its place.
 PLACE_BITS = 24
 HASH_BITS = 37
+OVER_CHARACTERS = 1 << (HASH_BITS + PLACE_BITS + 1)
 LAST_PLACE = (1 << PLACE_BITS) - 1
 
 
@@ -62,6 +67,14 @@ def closed_syncmers(tokens: Column) -> Column:
     return let(F.transform(tokens, lambda t: F.xxhash64(t)), choose)
 
 
+def _tokens(text: Column) -> Column:
+    def apart(found: Column) -> Column:
+        pieces = F.flatten(F.transform(found, lambda w: F.when(F.length(w) > LONG_WORD, F.split(w, "")).otherwise(F.array(w))))
+        return F.when(F.exists(found, lambda w: F.length(w) > LONG_WORD), pieces).otherwise(found)
+
+    return let(words(text), apart)
+
+
 def fingerprint(text: Column) -> Column:
     """All anchors of a text, each hash once with its first place, in order of hash.
 
@@ -79,7 +92,10 @@ def fingerprint(text: Column) -> Column:
     def first_of_each(anchors: Column) -> Column:
         return F.filter(anchors, lambda a, i: (i == 0) | (_hash(a) != _hash(F.get(anchors, i - 1))))
 
-    return let(F.sort_array(let(words(text), over_words)), first_of_each)
+    characters = F.split(F.array_join(words(text), " "), "")
+    over_characters = F.transform(closed_syncmers(characters), lambda a: a + F.lit(OVER_CHARACTERS))
+    more = F.when(F.length(text) <= SHORT_TEXT, over_characters).otherwise(F.array().cast("array<bigint>"))
+    return let(F.sort_array(F.concat(let(_tokens(text), over_words), more)), first_of_each)
 
 
 def as_text(anchors: Column) -> Column:
@@ -90,13 +106,20 @@ def as_text(anchors: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Share of anchors two texts have in common at a steady shift, 0 to 1.
 
+    Short texts are compared by their characters, all others by their words.
     Two texts without words are alike.
     """
 
     def compare(both: Column) -> Column:
+        short = [F.coalesce(F.get(side, F.size(side) - 1) >= OVER_CHARACTERS, F.lit(False)) for side in (both.x, both.y)]
+
+        def comparable(side: Column) -> Column:
+            kept = F.filter(side, lambda r: (r >= OVER_CHARACTERS) == (short[0] & short[1]))
+            return F.when(short[0] | short[1], kept).otherwise(side)
+
         # The free bit tells the sides apart; equal hashes of both become neighbours, the left one first.
-        marked = F.transform(both.y, lambda r: r + F.lit(1 << PLACE_BITS))
-        return let(F.sort_array(F.concat(both.x, marked)), steady)
+        marked = F.transform(comparable(both.y), lambda r: r + F.lit(1 << PLACE_BITS))
+        return let(F.sort_array(F.concat(comparable(both.x), marked)), steady)
 
     def steady(merged: Column) -> Column:
         def shift(r: Column, i: Column) -> Column:

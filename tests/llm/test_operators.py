@@ -266,6 +266,15 @@ def test_long_texts_keep_the_anchors_of_their_passages(spark):
     assert 0.015 < near[0] < 0.025 and 0.7 < near[1] < 0.8
 
 
+def test_short_and_unspaced_texts_survive_an_edit(spark):
+    pick = random.Random(10)
+    cases = ["only six words are in here", "短い文章でも最後だけが変わった場合は似ている", "".join(pick.choices("0123456789abcdef", k=4000)),
+             "".join(chr(pick.randrange(0x4E00, 0x9000)) for _ in range(3000))]
+    edited = [t[: len(t) - len(t) // 4] + "zyxw" * (len(t) // 16) for t in cases]
+    assert all(near > 0.4 for near in likenesses(spark, zip(cases, edited)))
+    assert all(near < 0.1 for near in likenesses(spark, zip(cases, [*cases[1:], cases[0]])))
+
+
 def test_languages_on_held_out_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
