@@ -137,6 +137,12 @@ def test_copies_are_dropped_when_files_are_cut_anew(spark, recut):
     assert sorted(r.doc_id for r in left.collect()) == list(range(1, 2000, 2))
 
 
+def test_near_copies_are_dropped_when_files_are_cut_anew(spark, recut):
+    docs = in_row_groups(spark, [" ".join(f"{w}{i // 2}" for w in WORDS * 3) + " end" * (i % 2) for i in range(1000)], "cut-near")
+    recut(similarity_join, "connected_components")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == list(range(0, 1000, 2))
+
+
 def test_repeated_windows_match_a_plain_search(spark):
     values = texts(3)
     docs = stored(spark, frame(spark, values), "repeats")
