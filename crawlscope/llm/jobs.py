@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlscope.llm import exact_dedup, language_id, packing, pii, sentencepiece_bpe, similarity_join, substring_dedup, toxicity, url_filters
+from crawlscope.llm import exact_dedup, language_id, language_model, packing, pii, sentencepiece_bpe, similarity_join, substring_dedup, toxicity, url_filters
 from crawlscope.session import run_folder
 
 #: Sites and sections that may be used or not: host, path, verdict.
@@ -34,7 +34,11 @@ def _vocabulary(folder: str | None, name: str) -> bytes:
 
 
 def _held_out(doc_id: Column) -> Column:
-    return F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % 5 == 0
+    return _checksum(doc_id) % 5 == 0
+
+
+def _checksum(doc_id: Column) -> Column:
+    return F.crc32(F.encode(doc_id.cast("string"), "UTF-8"))
 
 
 def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,3 +125,9 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats 20 words or more that stand earlier, and a digest of the rest."""
     left = substring_dedup.remove_repeats(_documents(spark, folder))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is by a model of words in context; a seventh of them is held out from training."""
+    scored = language_model.score_texts(_documents(spark, folder), learn=_checksum(F.col("doc_id")) % 7 != 2)
+    return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -19,10 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlscope.llm.packed_arrays import from_steps, planes, steps, values_of
 from crawlscope.llm.row_numbers import number_rows
 from crawlscope.llm.word_hashes import hash_words, run_hashes
 
@@ -45,25 +45,6 @@ def seen_before(labels: np.ndarray, places: np.ndarray) -> np.ndarray:
     return out
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """An array packed byte plane by byte plane, as high bytes are often alike."""
-    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), 1)
-
-
-def _values(planes: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
-
-
-def _steps(values: np.ndarray) -> bytes:
-    """An array in rising order, packed by the differences of neighbours; any other order works too."""
-    return _planes(np.diff(values, prepend=values.dtype.type(0)))
-
-
-def _from_steps(planes: bytes, kind: type) -> np.ndarray:
-    return np.cumsum(_values(planes, kind), dtype=kind)
-
-
 def _prefix_groups(words: np.ndarray, at: np.ndarray, window: int, frequent: np.ndarray) -> np.ndarray:
     """Hash of the shortest prefix of each suffix that isn't frequent; of the whole window if all are."""
     out = run_hashes(words, at, at + 1)
@@ -98,7 +79,7 @@ def _frequent_prefixes(docs: DataFrame, window: int, share: float, rows: int) ->
 
 
 def find_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
-    """Windows that also start earlier: `_row` and `starts` (binary, word numbers as `_steps` packs them).
+    """Windows that also start earlier: `_row` and `starts` (binary, word numbers as `steps` packs them).
 
     `docs` has `_row`, `_id` and `_text`; earlier means a smaller `_id`, then
     `_row`, then start. Rows without such windows are absent.
@@ -131,26 +112,26 @@ def find_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                     {
                         "group": [int(rows[0] % groups if known else group[part[0]])],
                         "lot": [int(rows[0])],
-                        "ids": [_steps(ids[docs_here])],
-                        "rows": [_steps(rows[docs_here])],
-                        "labels": [b"" if known else _steps(label[part])],
-                        "doc": [_planes(doc.astype(np.uint32))],
-                        "starts": [_planes((at[part] - begins[owner[at[part]]]).astype(np.uint32))],
+                        "ids": [steps(ids[docs_here])],
+                        "rows": [steps(rows[docs_here])],
+                        "labels": [b"" if known else steps(label[part])],
+                        "doc": [planes(doc.astype(np.uint32))],
+                        "starts": [planes((at[part] - begins[owner[at[part]]]).astype(np.uint32))],
                     }
                 )
 
     def subtree(parts: pd.DataFrame) -> pd.DataFrame:
-        rows_of = [_from_steps(x, np.int64) for x in parts["rows"]]
-        ids, rows = np.concatenate([_from_steps(x, np.int64) for x in parts["ids"]]), np.concatenate(rows_of)
+        rows_of = [from_steps(x, np.int64) for x in parts["rows"]]
+        ids, rows = np.concatenate([from_steps(x, np.int64) for x in parts["ids"]]), np.concatenate(rows_of)
         rank = np.empty(len(ids), np.uint64)
         rank[np.lexsort((rows, ids))] = np.arange(len(ids))
         base = np.cumsum([0, *map(len, rows_of)])
-        docs_of = [_values(x, np.uint32) + np.int64(b) for x, b in zip(parts["doc"], base)]
+        docs_of = [values_of(x, np.uint32) + np.int64(b) for x, b in zip(parts["doc"], base)]
         ends = np.cumsum([len(x) for x in docs_of])
         doc = np.concatenate(docs_of)
-        starts = np.concatenate([_values(x, np.uint32) for x in parts["starts"]])
+        starts = np.concatenate([values_of(x, np.uint32) for x in parts["starts"]])
         compared = np.repeat([len(x) > 0 for x in parts["labels"]], [len(x) for x in docs_of])
-        labels = np.concatenate([_from_steps(x, np.uint64) if x else np.empty(0, np.uint64) for x in parts["labels"]])
+        labels = np.concatenate([from_steps(x, np.uint64) if x else np.empty(0, np.uint64) for x in parts["labels"]])
         repeated = ~compared
         repeated[compared] = seen_before(labels, (rank[doc[compared]] << np.uint64(32)) | starts[compared])
         out = []
@@ -158,16 +139,16 @@ def find_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
             again = np.flatnonzero(repeated[begin:end]) + begin
             if len(again):
                 again = again[np.lexsort((starts[again], rows[doc[again]]))]
-                out.append((lot, _steps(rows[doc[again]]), _steps(starts[again])))
+                out.append((lot, steps(rows[doc[again]]), steps(starts[again])))
         return pd.DataFrame(out, columns=["lot", "doc", "starts"])
 
     def by_document(parts: pd.DataFrame) -> pd.DataFrame:
-        doc = np.concatenate([_from_steps(x, np.int64) for x in parts["doc"]])
-        starts = np.concatenate([_from_steps(x, np.uint32) for x in parts["starts"]])
+        doc = np.concatenate([from_steps(x, np.int64) for x in parts["doc"]])
+        starts = np.concatenate([from_steps(x, np.uint32) for x in parts["starts"]])
         order = np.lexsort((starts, doc))
         doc, starts = doc[order], starts[order]
         cuts = np.flatnonzero(np.diff(doc, prepend=-1))
-        return pd.DataFrame({"_row": doc[cuts], "starts": [_steps(x) for x in np.split(starts, cuts[1:])]})
+        return pd.DataFrame({"_row": doc[cuts], "starts": [steps(x) for x in np.split(starts, cuts[1:])]})
 
     sent = docs.mapInPandas(suffixes, "group long, lot long, ids binary, rows binary, labels binary, doc binary, starts binary")
     # Answers go back by the lot of documents that asked, so their number follows that of the questions.
@@ -219,7 +200,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", te
                 words = value.encode("utf-8", "replace").split() if isinstance(value, str) else []
                 removed = 0
                 if found is not None:
-                    starts = _from_steps(found, np.uint32)
+                    starts = from_steps(found, np.uint32)
                     turns = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + np.uint32(window), minlength=len(words) + 1)
                     kept = np.cumsum(turns)[:-1] == 0
                     removed = int(len(words) - kept.sum())

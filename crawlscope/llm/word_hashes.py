@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 SEGMENT = 1 << 20  # bytes hashed at a time
@@ -12,12 +10,16 @@ WORD_BASE = 0xD6E8FEB86659FD93
 BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
-@lru_cache
+KNOWN_POWERS: dict[tuple[int, int], np.ndarray] = {}
+
+
 def powers(base: int, length: int) -> np.ndarray:
     """base ** 0, 1, 2 ... modulo 2 ** 64."""
-    out = np.full(length, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    if (base, length) not in KNOWN_POWERS:
+        out = np.full(length, base, np.uint64)
+        out[0] = 1
+        KNOWN_POWERS[base, length] = np.cumprod(out, dtype=np.uint64)
+    return KNOWN_POWERS[base, length]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
