@@ -31,8 +31,9 @@ from crawlscope.llm.word_hashes import hash_words, run_hashes
 from crawlscope.session import run_folder
 
 LOT_BYTES = 4 << 20  # of text read at a time
-GROUP_NGRAMS = 4 << 20  # counted at a time, repeats within a lot included
+GROUP_NGRAMS = 2 << 20  # counted at a time, repeats within a lot included
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
+HASH_BITS = 56  # enough for trillions of n-grams, and shorter to send than 64
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, like a last word
 
 
@@ -57,7 +58,7 @@ def _ngrams(words: np.ndarray, sizes: np.ndarray, order: int) -> list[tuple[np.n
     out = []
     for n in range(1, order + 1):
         ends = np.flatnonzero(place >= n - 1)
-        hashes, first, number = np.unique(run_hashes(words, ends - n + 1, ends + 1), return_index=True, return_inverse=True)
+        hashes, first, number = np.unique(run_hashes(words, ends - n + 1, ends + 1) >> np.uint64(64 - HASH_BITS), return_index=True, return_inverse=True)
         numbers = np.full(len(words), -1)
         numbers[ends] = number
         out.append((hashes, ends[first], numbers))
@@ -66,7 +67,7 @@ def _ngrams(words: np.ndarray, sizes: np.ndarray, order: int) -> list[tuple[np.n
 
 def _cuts(hashes: np.ndarray, groups: int) -> np.ndarray:
     """Where each of `groups` equal ranges begins in sorted hashes, and the end."""
-    borders = np.array([(g << 64) // groups for g in range(groups)], np.uint64)
+    borders = np.array([(g << HASH_BITS) // groups for g in range(groups)], np.uint64)
     return np.append(np.searchsorted(hashes, borders), len(hashes))
 
 
@@ -115,15 +116,16 @@ class Automaton:
 
 
 def score_texts(
-    docs: DataFrame, learn: Column, strengths: Sequence[float] = (1000.0, 10.0), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, learn: Column, strengths: Sequence[float] = (1000.0,), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The log10 probability of every text, by a model learnt from the rows where `learn` is true.
 
     Words are what stands between blanks, A to Z lower-cased; the end of a text
     counts as one more. A word's chance after n words is mixed with its chance
     after n - 1: the latter weighs as much as `strengths[n - 1]` occurrences.
-    There are as many words of context at most as there are strengths. Single
-    words get (count + 1) / (all + distinct + 1).
+    There are as many words of context at most as there are strengths; each
+    further one about doubles what is shuffled. Single words get
+    (count + 1) / (all + distinct + 1).
 
     Returns a row for each row of `docs`: `doc_id`, `learnt`, `n_tokens`,
     `n_known` (words that the model has seen), `train_tokens`, `base_score`
