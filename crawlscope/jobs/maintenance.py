@@ -18,6 +18,7 @@ from crawlscope.sources.logs import (
     upgrade_legacy_logs as upgrade,
     write_log_rows,
 )
+from crawlscope.sources.totals import read_daily_totals, update_daily_totals
 
 
 def _store_export(spark: SparkSession, folder: str, label: str) -> str:
@@ -61,3 +62,11 @@ def apply_retention(spark, folder, as_of="2026-09-01 12:00:00", days=90):
     store = _store_export(spark, folder, "log-with-retention")
     retain_store(spark, store, as_of, days)
     return read_log_store(spark, store)
+
+
+def daily_traffic_rollup(spark, folder, table=None):
+    """Bring the daily totals in `table` (by default a new one) up to date with the log and read them all."""
+    use_utc(spark)
+    table = table or run_folder(spark, "daily-totals")
+    update_daily_totals(read_log_export(spark, f"{folder}/access_logs.parquet"), table)
+    return read_daily_totals(spark, table)

@@ -96,6 +96,12 @@ def store_exists(spark: SparkSession, store: str) -> bool:
     return fs.exists(path)
 
 
+def has_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds a finished data file."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/part-*")
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path))
+
+
 def new_rows_only(spark: SparkSession, rows: DataFrame, store: str, same_day_ids: bool = False) -> DataFrame:
     """Rows whose id is not yet in the store (repeated incoming ids stay).
 
@@ -103,17 +109,18 @@ def new_rows_only(spark: SparkSession, rows: DataFrame, store: str, same_day_ids
     semi-join against it: adaptive execution broadcasts the side it measures
     small and sort-merges otherwise. With `same_day_ids` (a request id always
     carries the same timestamp, so it can only be stored in its own day),
-    only the day partitions of the incoming rows are read; their dates are
-    few, bounded by the calendar.
+    only the day partitions of the incoming rows are read, and of these only
+    the row groups with ids in their range; their dates are few, bounded by
+    the calendar.
     """
     if not store_exists(spark, store):
         return rows
     stored = read_log_store(spark, store)
     if same_day_ids:
-        days = [r["day"] for r in rows.select("day").distinct().collect()]
-        if not days:
+        found = rows.agg(F.collect_set("day").alias("days"), F.min("id").alias("least"), F.max("id").alias("most")).first()
+        if not found.days:
             return rows
-        stored = stored.filter(F.col("day").isin(days))
+        stored = stored.filter(F.col("day").isin(found.days) & F.col("id").between(found.least, found.most))
     seen = stored.select("id").join(rows.select("id"), "id", "left_semi")
     return rows.join(seen, "id", "left_anti")
 

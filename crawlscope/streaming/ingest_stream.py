@@ -3,24 +3,26 @@
 The stream reads raw request files with an explicit schema and hands each
 micro-batch to `ingest_batch`, which
 
-1. appends malformed captures to the quarantine (tagged with the batch id);
+1. puts malformed captures, as they came, into the quarantine;
 2. runs the batch ingest (drops, labels, status, hash, one row per id) and
-   appends only ids not yet stored -- the check reads just the id column of
-   the day partitions the batch touches, since a request id always lands in
-   the day of its own timestamp;
-3. recomputes the per-day summary tables for exactly those days from the
-   stored log and appends them as a new version tagged with the batch id.
-
-Nothing is ever overwritten or deleted: readers take, per day, the rows of
-the newest batch that recomputed it. Every step is idempotent, so a replayed
-micro-batch (after a crash, or on restart from the checkpoint) changes
-nothing, and late rows simply update their own day: there is no watermark and
-no lateness cutoff. No streaming state is kept; the log itself is the state,
-which keeps memory flat however long the stream runs.
+   keeps the ids that aren't stored yet. That check reads only the id column of
+   the days and the id range of the batch;
+3. writes what these new rows add to the per-day summaries;
+4. appends the new rows to the log.
+
+A batch costs what it holds, however much the log has of its days already.
+Readers of a summary add up the changes of all batches, so late rows simply
+count in their own day: there is no watermark and no lateness cutoff.
+
+A batch may run again after a crash. Its summary changes are a single file
+each, which is there as a whole or not at all, and is never written twice. As
+the log comes last, a batch that has to write them again finds the same new
+rows as before. No streaming state is kept; memory stays flat.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +33,7 @@ from crawlscope.operators import ingest as E
 from crawlscope.operators import reports
 from crawlscope.operators.flags import polling
 from crawlscope.session import ensure_checkpoint_dir
-from crawlscope.sources.logs import new_rows_only, read_log_store, write_log_rows
+from crawlscope.sources.logs import has_files, new_rows_only, read_log_store, write_log_rows
 from crawlscope.sources.schemas import RAW_REQUEST_SCHEMA
 
 
@@ -71,26 +73,25 @@ def daily_bot_hits(logs: DataFrame) -> DataFrame:
     )
 
 
-def _append_version(frame: DataFrame, path: str, batch_id: int) -> None:
-    frame.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(path)
+def _add_change(change: DataFrame, path: str, batch: str) -> None:
+    """Write a batch's change to a summary, unless an earlier try has done so."""
+    folder = f"{path}/batch={batch}"
+    if not has_files(change.sparkSession, folder):
+        change.coalesce(1).write.mode("append").parquet(folder)
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: StreamTables) -> None:
-    """Process one micro-batch idempotently (see the module notes)."""
+def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: StreamTables, stream: str = "stream") -> None:
+    """Process one micro-batch idempotently (see the module notes). Batch ids must be unique within `stream`."""
     ensure_checkpoint_dir(spark)
-    _append_version(E.quarantine_reason(batch), tables.quarantine, batch_id)
+    name = f"{stream}-{batch_id}"
+    E.quarantined(batch).write.mode("append").parquet(f"{tables.quarantine}/batch={name}")
 
     rows = E.ingest_requests(batch).checkpoint(eager=True)
-    days = [r["day"] for r in rows.select("day").distinct().collect()]
-    if not days:
-        return
-    fresh = new_rows_only(spark, rows, tables.log, same_day_ids=True)
+    fresh = new_rows_only(spark, rows, tables.log, same_day_ids=True).checkpoint(eager=True)
+    _add_change(reports.daily_audience(fresh, days=None), tables.daily_audience, name)
+    _add_change(daily_bot_hits(fresh), tables.bot_hits, name)
     write_log_rows(fresh, tables.log)
 
-    touched = read_log_store(spark, tables.log).filter(F.col("day").isin(days))
-    _append_version(reports.daily_audience(touched, days=None), tables.daily_audience, batch_id)
-    _append_version(daily_bot_hits(touched), tables.bot_hits, batch_id)
-
 
 def start_ingest_stream(
     spark: SparkSession,
@@ -104,14 +105,16 @@ def start_ingest_stream(
     """Start the ingest stream over raw request files in `source`.
 
     Progress is kept in `checkpoint`; starting again with the same folder
-    resumes after the last committed micro-batch.
+    resumes after the last committed micro-batch. A stream that is to start
+    anew needs a new folder, as its path tells the batches of streams apart.
     """
+    name = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
     reader = spark.readStream.schema(RAW_REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(source)
     writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, tables))
+        stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, tables, name))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -125,23 +128,19 @@ def read_stream_log(spark: SparkSession, tables: StreamTables) -> DataFrame:
     return read_log_store(spark, tables.log)
 
 
-def _latest_per_day(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the newest version of each day (a replayed batch repeats
-    identical rows, which `distinct` folds)."""
-    versions = spark.read.parquet(path)
-    newest = versions.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(newest, ["day", "batch_id"]).drop("batch_id").distinct()
+def _sum_changes(changes: DataFrame, keys: list[str], counts: list[str]) -> DataFrame:
+    return changes.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts], *[F.max(c).alias(c) for c in changes.columns if c == "last_seen"])
 
 
 def read_daily_audience(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return _latest_per_day(spark, tables.daily_audience).select(
-        "day", "total", "ai_bot", "other_bot", "human", "human_content_view"
-    )
+    counts = ["total", "ai_bot", "other_bot", "human", "human_content_view"]
+    return _sum_changes(spark.read.parquet(tables.daily_audience), ["day"], counts)
 
 
 def read_bot_hits(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return _latest_per_day(spark, tables.bot_hits).select("bot_name", "day", "hits", "polling", "last_seen")
+    return _sum_changes(spark.read.parquet(tables.bot_hits), ["bot_name", "day"], ["hits", "polling"])
 
 
 def read_quarantine(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return spark.read.parquet(tables.quarantine).select("id", "reason").distinct()
+    """Malformed captures as they came, with the first required field each one misses; repeated deliveries count once."""
+    return spark.read.parquet(tables.quarantine).drop("batch").distinct()

@@ -5,11 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from crawlscope.operators.ingest import ingest_requests
 from crawlscope.sources.schemas import RAW_REQUEST_SCHEMA
+from crawlscope.streaming import ingest_stream
 from crawlscope.streaming.ingest_stream import (
     StreamTables,
     ingest_batch,
+    read_bot_hits,
     read_daily_audience,
     read_quarantine,
     read_stream_log,
@@ -48,4 +52,27 @@ def test_stream_restart_and_replay(spark):
     days = {r.day: (r.total, r.ai_bot) for r in read_daily_audience(spark, tables).collect()}
     assert days == {dt.date(2026, 9, 1): (1, 1), dt.date(2026, 9, 2): (3, 1)}
     quarantined = read_quarantine(spark, tables).collect()
-    assert [(r.id, r.reason) for r in quarantined] == [(4, "missing_timestamp")]
+    assert [(r.id, r.path, r.user_agent, r.reason) for r in quarantined] == [(4, "/x", "curl/8", "missing_timestamp")]
+
+
+@pytest.mark.parametrize("step", ["write_log_rows", "daily_bot_hits"])
+def test_a_batch_that_broke_off_counts_once(spark, monkeypatch, step):
+    """Whatever step fails, the repeated batch completes it, and later ones add to it."""
+    tables = StreamTables(tempfile.mkdtemp(prefix="stream-test-"))
+    first = spark.createDataFrame([_req(1, 0), _req(2, 1, agent="GPTBot/1.0"), (None, T0, "/y", "", "GET", *[None] * 6)], RAW_REQUEST_SCHEMA)
+    with monkeypatch.context() as broken:
+
+        def fail(*_):
+            raise OSError("made-up failure")
+
+        broken.setattr(ingest_stream, step, fail)
+        with pytest.raises(OSError):
+            ingest_batch(spark, first, 0, tables)
+    ingest_batch(spark, first, 0, tables)
+    ingest_batch(spark, spark.createDataFrame([_req(1, 0), _req(3, 7, "/robots.txt", agent="GPTBot/1.0")], RAW_REQUEST_SCHEMA), 1, tables)
+    ingest_batch(spark, first.limit(0), 2, tables)
+    ingest_batch(spark, first, 0, tables, stream="started anew")
+    assert [tuple(r) for r in read_daily_audience(spark, tables).collect()] == [(T0.date(), 3, 2, 0, 1, 1)]
+    seen = T0 + dt.timedelta(minutes=7)
+    assert [tuple(r) for r in read_bot_hits(spark, tables).collect()] == [("GPTBot", T0.date(), 2, 1, seen)]
+    assert [(r.id, r.path, r.reason) for r in read_quarantine(spark, tables).collect()] == [(None, "/y", "missing_id")]
