@@ -18,6 +18,7 @@ from crawlscope.sources.logs import (
     upgrade_legacy_logs as upgrade,
     write_log_rows,
 )
+from crawlscope.sources.sharing import shareable_log
 from crawlscope.sources.totals import read_daily_totals, update_daily_totals
 
 
@@ -70,3 +71,11 @@ def daily_traffic_rollup(spark, folder, table=None):
     table = table or run_folder(spark, "daily-totals")
     update_daily_totals(read_log_export(spark, f"{folder}/access_logs.parquet"), table)
     return read_daily_totals(spark, table)
+
+
+def share_access_log(spark, folder, secret="test-secret", target=None):
+    """Write the log with all new requests to `target` (by default a new folder), without tokens and traceable clients."""
+    target = target or run_folder(spark, "shared-log")
+    # The store is laid out by day already, so the copy needs no shuffle.
+    write_log_rows(shareable_log(merge_into_access_log(spark, folder), secret), target, mode="errorifexists", laid_out=True)
+    return read_log_store(spark, target)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlscope.functions import rules as R
 from crawlscope.functions.columns import ntz, window_cutoff
-from crawlscope.operators.content import published
+from crawlscope.operators.content import labelled_date, published
+from crawlscope.operators.ingest import redirect_target
 from crawlscope.session import ensure_checkpoint_dir
 
 # A Markdown link to a site path: '](P)', '](P#...)' or '](P?...)'.
@@ -122,3 +124,64 @@ def crawl_latency_by_depth(docs: DataFrame, logs: DataFrame) -> DataFrame:
             F.max("days_to_first_fetch").alias("max_days_to_first_fetch"),
         )
     )
+
+
+def stale_crawler_copies(docs: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per updated document and AI crawler that has fetched it: did it come back after the update, and when?
+
+    `refetched` is the first fetch on or after the stated day of the update,
+    `days` the days until then; without one the crawler's copy `is_stale`.
+    Documents without an update line, and crawlers that never fetched one, are
+    absent. Requests that got neither 200 nor 304 are no fetches; a missing
+    status counts as one.
+
+    Fetches are reduced to one row per page, crawler and day before the join,
+    so it needs no search by time, and no page is a hot key.
+    """
+    served = F.col("status_code").isNull() | F.col("status_code").isin(200, 304)
+    fetches = (
+        logs.filter((F.col("is_ai_bot") == 1) & F.col("bot_name").isNotNull() & served)
+        .groupBy(F.substring_index("url_path", "?", 1).alias("path"), "bot_name", F.to_date("timestamp").alias("day"))
+        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    )
+    updated = docs.select("path", labelled_date(F.col("markdown"), "最終更新").alias("updated")).filter(F.col("updated").isNotNull())
+    copies = updated.join(fetches, "path").groupBy("path", "bot_name", "updated").agg(
+        F.max("last").alias("last_fetch"), F.min(F.when(F.col("day") >= F.col("updated"), F.col("first"))).alias("refetched")
+    )
+    return copies.select(
+        "*", F.datediff(F.to_date("refetched"), "updated").alias("days"), F.col("refetched").isNull().alias("is_stale")
+    )
+
+
+# An <a> tag up to its first href: other attributes, quoted or not, may stand before it.
+OTHER_ATTRIBUTE = r"""(?!href[\s=])[^\s"'>/=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+))?"""
+ANCHOR_HREF = rf"""(?i)<a(?:[\s/]+{OTHER_ATTRIBUTE})*+[\s/]+href\s*=\s*("[^"]*"|'[^']*')"""
+
+
+def anchor_targets(html: Column) -> Column:
+    """The quoted href values of all <a> tags, entities as written."""
+    return F.transform(F.regexp_extract_all(html, F.lit(ANCHOR_HREF), 1), lambda v: F.substring(v, F.lit(2), F.length(v) - 2))
+
+
+def broken_links(pages: DataFrame, docs: DataFrame, redirects=R.REDIRECTS) -> DataFrame:
+    """Per page, links to Markdown documents of the site that are retired or missing, and how many.
+
+    Only targets that start with one '/' and end in '.md' are checked, without
+    query and fragment. A retired document is named with its new location, even
+    if there is a document in its place; any other is missing if no document
+    has exactly this path.
+    """
+    target = F.regexp_extract("href", r"^[^?#]*", 0)
+    links = (
+        pages.select("page_id", F.explode(anchor_targets(F.col("html"))).alias("href"))
+        .select("page_id", target.alias("target"))
+        .filter(F.col("target").rlike(r"(?i)^/(?!/)(?s:.*)\.md\z"))
+        .groupBy("page_id", "target")
+        .agg(F.count(F.lit(1)).alias("links"))
+        .withColumn("redirect_to", redirect_target(F.col("target"), redirects))
+    )
+    # Each target is looked up once, however many pages link to it.
+    missing = links.filter("redirect_to is null").select("target").distinct().join(docs.select(F.col("path").alias("target")), "target", "left_anti")
+    found = links.join(missing.withColumn("is_missing", F.lit(True)), "target", "left").filter("is_missing or redirect_to is not null")
+    status = F.when(F.col("redirect_to").isNotNull(), "retired").otherwise("missing")
+    return found.select("page_id", "target", status.alias("status"), "links", "redirect_to")
