@@ -215,27 +215,28 @@ def score_texts(
     vocabulary = counted.agg(F.sum("vocabulary")).first()[0] or 0
     answers = counted.groupBy("lot").agg(F.sort_array(F.collect_list(F.struct("group", "totals"))).alias("answers"))
 
+    def judge(packed: bytes, distinct: bytes, sizes: np.ndarray, found: Sequence) -> tuple:
+        """What the texts of one lot get."""
+        words = unpack(packed, distinct)
+        ngrams = _ngrams(words, sizes, order)
+        cuts = [_cuts(hashes, groups) for hashes, _, _ in ngrams]
+        counts = [np.empty(len(hashes)) for hashes, _, _ in ngrams]
+        for answer in found:
+            group, at, totals = answer["group"], 0, values_of(answer["totals"], np.uint64)
+            for known, cut in zip(counts, cuts):
+                begin, end = cut[group], cut[group + 1]
+                known[begin:end] = totals[at : at + end - begin]
+                at += end - begin
+        automaton, numbers = Automaton(ngrams, counts, total, vocabulary, strengths), ngrams[0][2]
+        begins = np.cumsum(sizes) - sizes
+        known = np.add.reduceat((counts[0][numbers] > 0).astype(np.int64), begins)
+        scores = [automaton.score(numbers[b : b + n].tolist()) for b, n in zip(begins, sizes)]
+        return known, np.add.reduceat(automaton.base[numbers], begins), scores
+
     @F.pandas_udf("n_known array<long>, base_score array<double>, score array<double>")
     def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for packed, distinct, sizes, found in zip(*batch):
-                words, sizes = unpack(packed, distinct), np.array(sizes)
-                ngrams = _ngrams(words, sizes, order)
-                cuts = [_cuts(hashes, groups) for hashes, _, _ in ngrams]
-                counts = [np.empty(len(hashes)) for hashes, _, _ in ngrams]
-                for answer in found:
-                    group, at, totals = answer["group"], 0, values_of(answer["totals"], np.uint64)
-                    for known, cut in zip(counts, cuts):
-                        begin, end = cut[group], cut[group + 1]
-                        known[begin:end] = totals[at : at + end - begin]
-                        at += end - begin
-                automaton, numbers = Automaton(ngrams, counts, total, vocabulary, strengths), ngrams[0][2]
-                begins = np.cumsum(sizes) - sizes
-                known = np.add.reduceat((counts[0][numbers] > 0).astype(np.int64), begins)
-                scores = [automaton.score(numbers[b : b + n].tolist()) for b, n in zip(begins, sizes)]
-                out.append((known, np.add.reduceat(automaton.base[numbers], begins), scores))
-            yield pd.DataFrame(out, columns=["n_known", "base_score", "score"])
+            yield pd.DataFrame([judge(*lot) for lot in zip(*batch)], columns=["n_known", "base_score", "score"])
 
     scored = lots.join(answers, "lot").withColumn("_found", score("words", "distinct", "sizes", "answers"))
     texts = F.arrays_zip("ids", "learn", "sizes", "_found.n_known", "_found.base_score", "_found.score")
