@@ -59,14 +59,17 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_texts(_documents(spark, folder))
 
 
-def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+def score_toxicity(spark: SparkSession, folder: str, max_rows: int = 20_000) -> DataFrame:
     """How likely every document is of low quality and toxic, learnt from the labelled ones.
 
-    Low quality comes first in the chain, as it tells much about toxicity.
+    Low quality comes first in the chain, as it tells much about toxicity. Of
+    the labelled documents about `max_rows` are learnt from.
     """
     docs = _documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    chain = toxicity.train(docs.join(labels, "doc_id"), ["low_quality", "toxic"])
+    # So few labels can go to every task, and no text needs to be shuffled.
+    chosen = toxicity.sample_rows(labels, F.xxhash64("doc_id"), max_rows).limit(2 * max_rows)
+    chain = toxicity.train(docs.join(F.broadcast(chosen), "doc_id"), ["low_quality", "toxic"])
     return toxicity.predict(docs, chain).select("doc_id", "p_low_quality", "p_toxic", (F.col("p_toxic") >= 0.5).alias("toxic"))
 
 

@@ -56,6 +56,12 @@ def _fit(rows: DataFrame, category: str, earlier: Sequence[str]) -> LogisticRegr
     return learner.fit(assembled)
 
 
+def sample_rows(rows: DataFrame, number: Column, size: int) -> DataFrame:
+    """About `size` rows, chosen by the remainders of `number`, a hash; all if there are no more."""
+    count = rows.count()
+    return rows.where(F.pmod(number, F.lit(1_000_000)) < int(1_000_000 * size / count)) if count > size else rows
+
+
 def train(
     labelled: DataFrame, categories: Sequence[str], text: str = "text", max_rows: int = 20_000, max_features: int = 4_000, least_rows: int = 5
 ) -> Chain:
