@@ -1,7 +1,8 @@
 """Operators that turn raw document collections into training data.
 
-Functions that run inside Python workers are shipped by value, so executors
-need no copy of this package on their import path.
+Most functions that run inside Python workers are shipped by value. Encoders and
+models that a worker keeps from task to task are not, so on a cluster executors
+need this package on their import path, for instance by `--py-files`.
 """
 
 import sys

@@ -108,13 +108,7 @@ def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     """Digests of every document's token ids and of the text they decode to."""
     model = _vocabulary(tokenizers, "piece_bpe_32k.model")
     docs = _documents(spark, folder)
-    encoded = docs.select("doc_id", sentencepiece_bpe.encode(docs, F.col("text"), model).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(sentencepiece_bpe.decode(docs, F.col("ids"), model), 256).alias("decoded_sha256"),
-    )
+    return docs.select("doc_id", sentencepiece_bpe.round_trip_digests(docs, F.col("text"), model).alias("_digests")).select("doc_id", "_digests.*")
 
 
 def find_copies(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ their own and frequent ones are remembered.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 SPACE = "\u2581"
 WORDS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 CACHED_WORDS = 300_000
-CACHED_PAIRS = 1_000_000
+CACHED_PAIRS = 500_000
 
 
 class Vocabulary:
@@ -53,7 +54,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.compatible: dict[tuple[str, str], bool] = {}
+        self.compatible: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
         self.decoded = [piece.replace(SPACE, " ") for piece in vocabulary.pieces]
         self.byte_values = {i: b for b, i in vocabulary.bytes.items()}
@@ -66,7 +67,7 @@ class Encoder:
         automaton = ahocorasick.Automaton()
         for piece in self.vocabulary.ids:
             if len(piece) == 1 or self.merge(piece) == [piece]:  # others can never come out of merging
-                automaton.add_word(piece, piece)
+                automaton.add_word(piece, (self.vocabulary.ids[piece], len(piece)))
         automaton.make_automaton()
         return automaton
 
@@ -82,25 +83,26 @@ class Encoder:
             at = -best[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def follows(self, left: str, right: str) -> bool:
-        pair = (left, right)
+    def follows(self, left: int, right: int) -> bool:
+        pieces = self.vocabulary.pieces
+        pair = left * len(pieces) + right
         if (known := self.compatible.get(pair)) is None:
-            known = self.merge(left + right) == [left, right]
+            known = self.merge(pieces[left] + pieces[right]) == [pieces[left], pieces[right]]
             if len(self.compatible) < CACHED_PAIRS:
                 self.compatible[pair] = known
         return known
 
     def encode_word(self, word: str) -> list[int]:
-        last: list[str | None] = [None] * (len(word) + 1)  # last token of each prefix; None for an unknown character
-        for end, piece in self.automaton.iter(word):
-            start = end + 1 - len(piece)
-            if last[end + 1] is None and (not start or last[start] is None or self.follows(last[start], piece)):
-                last[end + 1] = piece
+        last: list[int | None] = [None] * (len(word) + 1)  # last token of each prefix; None for an unknown character
+        for end, (token, length) in self.automaton.iter(word):
+            start = end + 1 - length
+            if last[end + 1] is None and (not start or last[start] is None or self.follows(last[start], token)):
+                last[end + 1] = token
         ids, at, vocabulary = [], len(word), self.vocabulary
         while at:
-            if piece := last[at]:
-                ids.append(vocabulary.ids[piece])
-                at -= len(piece)
+            if (token := last[at]) is not None:
+                ids.append(token)
+                at -= len(vocabulary.pieces[token])
             else:
                 at -= 1
                 found = [vocabulary.bytes.get(b, vocabulary.unknown) for b in word[at].encode("utf-8", "replace")]
@@ -188,3 +190,24 @@ def decode(docs: DataFrame, ids: Column, model: bytes) -> Column:
             yield pd.Series([encoder.decode(np.asarray(() if x is None else x, np.int32)) for x in rows], dtype=object)
 
     return texts(ids)
+
+
+def round_trip_digests(docs: DataFrame, text: Column, model: bytes) -> Column:
+    """For each text the number of its ids, and SHA-256 digests of the ids, in decimals joined by commas, and of the text decoded from them.
+
+    One Python step does it all, so neither ids nor texts travel back.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = encoder_of(shared.value)
+        for texts in batches:
+            rows = []
+            for text in texts:
+                ids = encoder.encode(text if isinstance(text, str) else "")
+                listed, decoded = ",".join(map(str, ids.tolist())), encoder.decode(ids)
+                rows.append((len(ids), *(hashlib.sha256(x.encode("utf-8", "replace")).hexdigest() for x in (listed, decoded))))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digests(text)

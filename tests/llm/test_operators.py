@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -172,6 +173,20 @@ def test_sentencepiece_matches_the_library():
         assert own.decode(ids) == library.decode(ids.tolist())
 
 
+def test_sentencepiece_columns(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    model, values = tokenizer_file("piece_bpe_32k.model"), [*texts(7, 10), "é日😀\0▁", "x" * 100_000]
+    library, docs = SentencePieceProcessor(model_proto=model), frame(spark, values)
+    ids = sentencepiece_bpe.encode(docs, F.col("text"), model)
+    coded = docs.select("doc_id", ids.alias("ids"), sentencepiece_bpe.round_trip_digests(docs, F.col("text"), model).alias("d"))
+    for r in coded.withColumn("back", sentencepiece_bpe.decode(docs, F.col("ids"), model)).collect():
+        want = library.encode(values[r.doc_id] or "")
+        assert r.ids == want and r.back == library.decode(want)
+        digests = [hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, want)), r.back)]
+        assert tuple(r.d) == (len(want), *digests)
+
+
 def test_packing_keeps_every_id_once(spark):
     from tokenizers import Tokenizer
 
