@@ -51,7 +51,7 @@ def word_tokenizer(tokenizer_json: str, end_id: int):
 
     def encode(text: str | None) -> bytes:
         words = (text or "").replace("\n", " ").split(" ")
-        new = list({w for w in words if w not in known})
+        new = list(set(words).difference(known))
         fresh = {}
         if new:
             encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
