@@ -40,4 +40,4 @@ def number_rows(docs: DataFrame, name: str = "_row") -> DataFrame:
     others = [F.col(f"`{c}`") for c in docs.columns if c != name]
     placed = docs.select(*others, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
     number = (F.col("_file_number") * FILE_ROWS + F.col("_place")).alias(name)
-    return placed.join(F.broadcast(files), "_file").select(*others, number)
+    return placed.join(files, "_file").select(*others, number)

@@ -38,6 +38,8 @@ COARSE = 32  # dimensions that inner nodes of a tree have
 LEAF = 32
 TILE = 1_000  # points of a block searched in one go
 LOT_BYTES = 4 << 20
+SENT_KEYS = 250_000  # handed to Spark at a time
+FILTER_BITS = 1 << 26
 LOT_SETS = 2_000  # sets of small blocks searched by one call
 
 
@@ -164,16 +166,20 @@ def describe(docs: DataFrame, n: int, percent: int, keys: bool) -> DataFrame:
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: set[int] = set()
+        found, owner, count = [], [], 0
         for batch in batches:
-            found, owner = [], []
             for members in shingle_sets(list(batch["_text"]), n):
                 label = int(_set_hash(members))
                 if len(members) and label not in known:
                     known.add(label)
                     found.append(block_keys(members, percent).view(np.int64))
                     owner.append(np.full(len(found[-1]), label, np.int64))
-            if found:
-                yield pd.DataFrame({"key": np.concatenate(found), "set": np.concatenate(owner)})
+                    count += len(found[-1])
+                if count >= SENT_KEYS:
+                    yield pd.DataFrame({"key": np.concatenate(found), "set": np.concatenate(owner)})
+                    found, owner, count = [], [], 0
+        if found:
+            yield pd.DataFrame({"key": np.concatenate(found), "set": np.concatenate(owner)})
 
     if keys:
         return docs.select("_text").mapInPandas(blocks, "key long, set long")
@@ -185,6 +191,26 @@ def _set_hash(members: np.ndarray) -> np.int64:
     return mix(np.array([total], np.uint64)).view(np.int64)[0]
 
 
+def _probably_in(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """`texts` without most of those whose `_row` isn't in `rows`, before anything is shuffled.
+
+    A filter of FILTER_BITS bits, whatever the number of rows, marks the
+    remainders of the rows that are wanted. It lets others pass now and then.
+    """
+    spot = F.pmod(F.xxhash64("_row"), F.lit(FILTER_BITS))
+    words = rows.groupBy(F.shiftright(spot, 5).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 32).cast("int"))).alias("bits"))
+    found, marks = words.toArrow(), np.zeros(FILTER_BITS >> 5, np.uint32)
+    marks[found["word"].to_numpy()] = found["bits"].to_numpy()
+    sent = texts.sparkSession.sparkContext.broadcast(marks)
+
+    @F.pandas_udf("boolean")
+    def marked(spots: pd.Series) -> pd.Series:
+        at = spots.to_numpy()
+        return pd.Series((sent.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1)
+
+    return texts.where(marked(spot))
+
+
 def link(pairs: DataFrame, sets: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs of sets (`a`, `b`) that are linked: first by their points, then by their texts."""
     one = sets.select(F.col("set").alias("a"), F.col("size").alias("size_a"), F.col("point").alias("point_a"), F.col("first").alias("row_a"))
@@ -194,7 +220,7 @@ def link(pairs: DataFrame, sets: DataFrame, texts: DataFrame, n: int, percent: i
     def likely(point_a: pd.Series, size_a: pd.Series, point_b: pd.Series, size_b: pd.Series) -> pd.Series:
         return pd.Series(may_link(np.minimum(_points(point_a), _points(point_b)).sum(axis=1), size_a.to_numpy(), size_b.to_numpy(), percent))
 
-    # Written as a table, whose size Spark knows: while it is small, only texts of pairs are shuffled.
+    # Written as a table, as it is read several times.
     folder = run_folder(pairs.sparkSession, "close-pairs")
     close = pairs.join(one, "a").join(other, "b").where(likely("point_a", "size_a", "point_b", "size_b"))
     close.select("a", "b", "row_a", "row_b").write.parquet(folder)
@@ -208,6 +234,7 @@ def link(pairs: DataFrame, sets: DataFrame, texts: DataFrame, n: int, percent: i
             out.append(100 * shared >= percent * (len(x) + len(y) - shared))
         return pd.Series(out, dtype=bool)
 
+    texts = _probably_in(texts.select("_row", "_text"), close.select("row_a").union(close.select("row_b")).toDF("_row"))
     left = texts.withColumnsRenamed({"_row": "row_a", "_text": "text_a"}).join(close, "row_a").select("a", "b", "row_b", "text_a")
     right = texts.withColumnsRenamed({"_row": "row_b", "_text": "text_b"}).join(close.select("row_b").distinct(), "row_b", "left_semi")
     return left.join(right.select("row_b", "text_b"), "row_b").where(linked("text_a", "text_b")).select("a", "b")

@@ -4,22 +4,22 @@ from __future__ import annotations
 
 import numpy as np
 
-SEGMENT = 1 << 20  # bytes hashed at a time
+SEGMENT = 1 << 18  # bytes hashed at a time
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
 BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
-KNOWN_POWERS: dict[tuple[int, int], np.ndarray] = {}
+KNOWN_POWERS: dict[int, np.ndarray] = {}  # the longest array of each base
 
 
 def powers(base: int, length: int) -> np.ndarray:
     """base ** 0, 1, 2 ... modulo 2 ** 64."""
-    if (base, length) not in KNOWN_POWERS:
+    if len(KNOWN_POWERS.get(base, ())) < length:
         out = np.full(length, base, np.uint64)
         out[0] = 1
-        KNOWN_POWERS[base, length] = np.cumprod(out, dtype=np.uint64)
-    return KNOWN_POWERS[base, length]
+        KNOWN_POWERS[base] = np.cumprod(out, dtype=np.uint64)
+    return KNOWN_POWERS[base][:length]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
