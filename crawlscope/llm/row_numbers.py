@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crawlscope.session import run_folder
 
 FILE_ROWS = 1 << 40  # more rows than a file can have
+BROADCAST_CHARS = 8 << 20  # of file paths that may go to every task
 STEPS = ("Project", "Filter", "SubqueryAlias", "View")
 
 
@@ -37,6 +38,8 @@ def number_rows(docs: DataFrame, name: str = "_row") -> DataFrame:
     # As the rows spell them: inputFiles() writes some paths differently.
     paths = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
     files = spark.createDataFrame(list(enumerate(paths)), "_file_number long, _file string")
+    if sum(map(len, paths)) <= BROADCAST_CHARS:
+        files = F.broadcast(files)
     others = [F.col(f"`{c}`") for c in docs.columns if c != name]
     placed = docs.select(*others, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
     number = (F.col("_file_number") * FILE_ROWS + F.col("_place")).alias(name)
