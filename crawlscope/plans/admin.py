@@ -81,15 +81,14 @@ def publish_report(
 
     `format` is `json`; anything else means tab-separated text. Without
     `as_of` the window ends now. Rows are in the report's own order in both
-    formats, and times are ISO text with milliseconds.
+    formats, and times are ISO text with milliseconds. The text names the row
+    limit for every view, also for `bot`, which doesn't use it.
     """
     report = run_view(logs, view, days, limit, as_of)
     if format == "json":
         export_json(report.frame, report.label, report.view, None, target)
     else:
         times = {c: F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'") for c, kind in report.frame.dtypes if kind.startswith("timestamp")}
-        params = f"view={report.view} days={'all' if report.days is None else report.days} count={{count}}"
-        if report.limit is not None:
-            params += f" limit={report.limit}"
+        params = f"view={report.view} days={'all' if report.days is None else report.days} count={{count}} limit={parse_limit(limit)}"
         export_tsv(report.frame.withColumns(times) if times else report.frame, report.label, params, None, target)
     return report

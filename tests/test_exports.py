@@ -40,3 +40,13 @@ def test_text_report_lines(spark, sf001):
     assert lines[2].startswith("view=daily days=7 count=") and lines[2].endswith(" limit=50")
     assert lines[4].split("\t") == ["day", "total", "ai_bots", "humans_or_scanners", "legit_humans"]
     assert all(len(line.split("\t")) == 5 for line in lines[5:])
+
+
+def test_text_report_of_crawlers_names_the_limit(spark, sf001, tmp_path):
+    from crawlscope.plans.admin import publish_report
+    from crawlscope.sources.logs import read_access_logs
+
+    logs, target = read_access_logs(spark, f"{sf001}/access_logs.parquet"), str(tmp_path / "report")
+    publish_report(logs, target, "bot", "7", None, "text", "2026-09-01 00:00:00")
+    params = [r.value for r in spark.read.text(target).collect() if r.value.startswith("view=")]
+    assert len(params) == 1 and params[0].startswith("view=bot days=7 count=") and params[0].endswith(" limit=50")
