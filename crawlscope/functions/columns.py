@@ -27,11 +27,21 @@ def balanced_or(conditions: Sequence[Column]) -> Column:
     return conditions[0]
 
 
+def fold_case(text: Column) -> Column:
+    """Text for comparisons that ignore the case of A-Z.
+
+    `lower` alone would also turn two other characters, the Kelvin sign and the
+    dotted capital I, into ASCII letters; these become letters outside ASCII.
+    """
+    kelvin_kept = F.replace(text, F.lit("\u212a"), F.lit("\u0138"))
+    return F.lower(F.replace(kelvin_kept, F.lit("\u0130"), F.lit("\u0131")))
+
+
 def matches_any(col: Column, exact: Iterable[str] = (), like: Iterable[str] = ()) -> Column:
     """True when `col` equals one of `exact` (case-sensitive) or matches one of the
-    SQL LIKE patterns in `like` ignoring case; NULL input gives NULL."""
+    SQL LIKE patterns in `like` ignoring the case of A-Z; NULL input gives NULL."""
     exact = list(exact)
-    conditions = [col.ilike(p) for p in like]
+    conditions = [fold_case(col).like(p.lower()) for p in like]
     if exact:
         conditions.insert(0, col.isin(exact))
     return balanced_or(conditions)

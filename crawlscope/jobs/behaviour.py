@@ -30,6 +30,10 @@ def approx_requests_per_client_quantiles(spark, folder):
     return B.approx_requests_per_client_quantiles(_logs(spark, folder))
 
 
+def human_sessions(spark, folder):
+    return B.human_sessions(_logs(spark, folder))
+
+
 def scanner_sweeps(spark, folder):
     return B.scanner_sweeps(_logs(spark, folder))
 

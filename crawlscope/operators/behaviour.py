@@ -19,9 +19,11 @@ from crawlscope.functions.sequence import exact_group_median, number_within_grou
 from crawlscope.operators.flags import (
     audience,
     categorize_referrers,
+    content_weekly,
     extract_referrer_host,
     polling,
     referrer_category,
+    referrer_host,
     scanner_noise,
 )
 from crawlscope.operators.ingest import ai_bot_name
@@ -104,6 +106,71 @@ def approx_requests_per_client_quantiles(logs: DataFrame, accuracy: int = 10000)
     )
 
 
+def _time_bucket(gap_us: int):
+    """Number of the gap-sized span of time that a row's timestamp lies in."""
+    return F.floor(F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), F.col("timestamp")) / F.lit(gap_us))
+
+
+def _bursts(buckets: DataFrame, gap_us: int) -> DataFrame:
+    """`start` of the burst that each (ip_hash, bucket) belongs to.
+
+    `buckets` has the first and last time of a client's rows in each bucket
+    (`b_first`, `b_last`). A burst ends where the next row is more than the gap away.
+    """
+    by_client = Window.partitionBy("ip_hash").orderBy("bucket")
+    prev_last = F.lag("b_last").over(by_client)
+    prev_bucket = F.lag("bucket").over(by_client)
+    starts = (
+        prev_last.isNull()
+        | (prev_bucket < F.col("bucket") - 1)
+        | (F.timestamp_diff("MICROSECOND", prev_last, F.col("b_first")) > F.lit(gap_us))
+    )
+    return (
+        buckets.withColumn("_start", F.when(starts, F.col("b_first")))
+        .withColumn("start", F.last("_start", ignorenulls=True).over(by_client.rowsBetween(Window.unboundedPreceding, 0)))
+        .select("ip_hash", "bucket", "start")
+    )
+
+
+def human_sessions(logs: DataFrame, gap_minutes: int = 30, site_name: str | None = None) -> DataFrame:
+    """Visits of human readers: where they came from, entered and left, and how much they read.
+
+    Views of content pages that were served belong to one session as long as
+    no more than `gap_minutes` lie between two of them. Sessions are found on
+    gap-sized time buckets as in `scanner_sweeps`, so a client that sends a
+    third of all views is no hot task. Rows without a client take no part.
+    """
+    gap_us = gap_minutes * 60 * 1_000_000
+    people = (F.col("is_ai_bot") == 0) & (F.col("is_other_bot") == 0) & (F.col("status_code") == 200)
+    views = logs.where(people & content_weekly(F.col("url_path")) & _client(logs).isNotNull())
+    category = referrer_category(referrer_host(F.col("referer")), site_name)
+    view = F.struct("timestamp", "id", "url_path", category.alias("category"))
+    ensure_checkpoint_dir(logs.sparkSession)
+    per_page = (
+        views.groupBy("ip_hash", _time_bucket(gap_us).alias("bucket"), F.substring_index("url_path", "?", 1).alias("page"))
+        .agg(F.min(view).alias("first"), F.max(view).alias("last"), F.count(F.lit(1)).alias("rows"))
+        .checkpoint()
+    )
+    buckets = per_page.groupBy("ip_hash", "bucket").agg(
+        F.min("first.timestamp").alias("b_first"), F.max("last.timestamp").alias("b_last")
+    )
+    return (
+        per_page.join(_bursts(buckets, gap_us), ["ip_hash", "bucket"])
+        .groupBy("ip_hash", "start")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rows").alias("views"), F.count_distinct("page").alias("pages"))
+        .select(
+            "ip_hash",
+            F.col("start").alias("session_start"),
+            F.col("last.timestamp").alias("session_end"),
+            "views",
+            "pages",
+            F.col("first.url_path").alias("landing_page"),
+            F.col("last.url_path").alias("exit_page"),
+            "first.category",
+        )
+    )
+
+
 def scanner_sweeps(logs: DataFrame, gap_minutes: int = 30, min_paths: int = 5) -> DataFrame:
     """Bursts of probe or not-found requests from one client.
 
@@ -122,7 +189,7 @@ def scanner_sweeps(logs: DataFrame, gap_minutes: int = 30, min_paths: int = 5) -
         "ip_hash",
         "url_path",
         "timestamp",
-        F.floor(F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), F.col("timestamp")) / F.lit(gap_us)).alias("bucket"),
+        _time_bucket(gap_us).alias("bucket"),
     )
     # One aggregate of the probes per (client, bucket, path) feeds both the
     # bucket summary and the final counts; it is checkpointed so the log (and
@@ -134,22 +201,7 @@ def scanner_sweeps(logs: DataFrame, gap_minutes: int = 30, min_paths: int = 5) -
     buckets = per_path.groupBy("ip_hash", "bucket").agg(
         F.min("p_first").alias("b_first"), F.max("p_last").alias("b_last")
     )
-    by_client = Window.partitionBy("ip_hash").orderBy("bucket")
-    prev_last = F.lag("b_last").over(by_client)
-    prev_bucket = F.lag("bucket").over(by_client)
-    starts = (
-        prev_last.isNull()
-        | (prev_bucket < F.col("bucket") - 1)
-        | (F.timestamp_diff("MICROSECOND", prev_last, F.col("b_first")) > F.lit(gap_us))
-    )
-    sweep_of_bucket = (
-        buckets.withColumn("_start", F.when(starts, F.col("b_first")))
-        .withColumn(
-            "sweep_start",
-            F.last("_start", ignorenulls=True).over(by_client.rowsBetween(Window.unboundedPreceding, 0)),
-        )
-        .select("ip_hash", "bucket", "sweep_start")
-    )
+    sweep_of_bucket = _bursts(buckets, gap_us).withColumnRenamed("start", "sweep_start")
     return (
         per_path.join(sweep_of_bucket, ["ip_hash", "bucket"])
         .groupBy("ip_hash", "sweep_start")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlscope.functions import rules as R
-from crawlscope.functions.columns import balanced_or, first_match, matches_any, ntz, window_cutoff
+from crawlscope.functions.columns import balanced_or, first_match, fold_case, matches_any, ntz, window_cutoff
 
 
 def within_window(logs: DataFrame, as_of=None, days=None, hours=None) -> DataFrame:
@@ -31,12 +31,11 @@ def within_window(logs: DataFrame, as_of=None, days=None, hours=None) -> DataFra
 def scanner_noise(url_path: Column) -> Column:
     """The report denylist over path plus query (not the ingest probe rules).
 
-    `lower(url_path) LIKE lower(pattern)` is what `ilike` does; writing the
-    lower-cased text once as the first operand of the OR tree lets code
-    generation compute it once per row instead of once per pattern, which
+    Writing the lower-cased text once as the first operand of the OR tree lets
+    code generation compute it once per row instead of once per pattern, which
     matters for paths several KB long.
     """
-    low = F.lower(url_path)
+    low = fold_case(url_path)
     likes = balanced_or([low.like(p.lower()) for p in R.SCANNER_NOISE_LIKE])
     return F.coalesce(likes | url_path.isin(list(R.SCANNER_NOISE_EXACT)), F.lit(False))
 

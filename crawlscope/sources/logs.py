@@ -17,8 +17,10 @@ from crawlscope.functions.columns import ntz, to_instant, window_cutoff
 from crawlscope.session import ensure_checkpoint_dir
 from crawlscope.sources.schemas import (
     ACCESS_LOG_SCHEMA,
+    COMPACTION_SCHEMA,
     LEGACY_LOG_SCHEMA,
     LOG_COLUMNS,
+    MERGED_LOG_SCHEMA,
     STORED_COLUMNS,
     STORED_LOG_SCHEMA,
     TABLE_SCHEMAS,
@@ -40,12 +42,30 @@ def read_access_logs(spark: SparkSession, path: str) -> DataFrame:
     return with_day(spark.read.schema(ACCESS_LOG_SCHEMA).parquet(path)).select(*STORED_COLUMNS)
 
 
+def read_with_files(spark: SparkSession, store: str) -> DataFrame:
+    """Rows of a log store with `file`, the path of the file that holds them.
+
+    Compaction writes merged files beside the store and then notes, in
+    `<store>-compactions`, which files they replace. The noted paths are fewer
+    than those that Spark lists for the scan anyway.
+    """
+    file = F.col("_metadata.file_path").alias("file")
+    rows = spark.read.schema(STORED_LOG_SCHEMA).parquet(store).select(*STORED_COLUMNS, file)
+    if not store_exists(spark, f"{store}-compactions"):
+        return rows
+    notes = spark.read.schema(COMPACTION_SCHEMA).parquet(f"{store}-compactions").collect()
+    versions, replaced = {n.version for n in notes}, {n.replaced for n in notes}
+    merged = spark.read.schema(MERGED_LOG_SCHEMA).parquet(f"{store}-compacted")
+    merged = merged.where(F.col("version").isin(versions)).select(*STORED_COLUMNS, file)
+    return rows.unionByName(merged).where(~F.col("file").isin(replaced))
+
+
 def read_log_store(spark: SparkSession, store: str) -> DataFrame:
     """Read a day-partitioned log store; filters on `day` prune folders.
 
     Days that retention has expired are never listed or read.
     """
-    logs = spark.read.schema(STORED_LOG_SCHEMA).parquet(store).select(*STORED_COLUMNS)
+    logs = read_with_files(spark, store).select(*STORED_COLUMNS)
     first = first_retained_day(spark, store)
     return logs if first is None else logs.filter(F.col("day") >= F.lit(first))
 
@@ -200,7 +220,10 @@ def retain_store(spark: SparkSession, store: str, as_of=None, days: int = 90) ->
     known = first_retained_day(spark, store)
     if known is None or first > known:
         spark.createDataFrame([(first,)], "first_day date").coalesce(1).write.mode("append").parquet(f"{store}-retention")
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
-    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
-    last = f"day={max(first, known or first)}"
-    return sorted(str(f.getPath()) for f in listed if f.isDirectory() and "day=2" <= f.getPath().getName() < last)
+    hadoop, last = spark.sparkContext._jvm.org.apache.hadoop.fs, f"day={max(first, known or first)}"
+    expired = []
+    for folders in (f"{store}/day=[0-9]*", f"{store}-compacted/version=*/day=[0-9]*"):
+        path = hadoop.Path(folders)
+        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+        expired += [str(f.getPath()) for f in found if f.getPath().getName() < last]
+    return sorted(expired)

@@ -25,6 +25,10 @@ LOG_COLUMNS = [f.name for f in ACCESS_LOG_SCHEMA.fields]
 STORED_LOG_SCHEMA = T.StructType(ACCESS_LOG_SCHEMA.fields + [T.StructField("day", T.DateType())])
 STORED_COLUMNS = LOG_COLUMNS + ["day"]
 
+# Merged files lie in a folder per version; a note names the version and one file that it replaces.
+MERGED_LOG_SCHEMA = T.StructType(STORED_LOG_SCHEMA.fields + [T.StructField("version", T.StringType())])
+COMPACTION_SCHEMA = "version string, replaced string"
+
 # The layout before the status/other-bot migration: the first ten columns.
 LEGACY_LOG_SCHEMA = T.StructType(ACCESS_LOG_SCHEMA.fields[:10])
 

@@ -181,6 +181,12 @@ def test_referrer_rules(spark, referer, host, category):
     assert (row["host"], row["category"]) == (host, category)
 
 
+def test_only_ascii_letters_are_compared_without_case(spark):
+    rows = spark.createDataFrame([("/PACKAGE", "https://Kagi.com/"), ("/pac\u212aage", "https://\u212aagi.com/")], "url_path string, referer string")
+    got = [(r.is_scanner_noise, r.category) for r in flags.categorize_referrers(flags.flag_scanner_noise(rows)).collect()]
+    assert got == [(True, "ai_search"), (False, "other")]
+
+
 def test_content_and_exposure(spark):
     df = spark.createDataFrame(
         [(p, 200) for p in ["/", "/?view", "/README.MD", "/llms.txt?v=2", "/about.md", "/docs/a.md", "/index.md?view"]],

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from crawlscope.functions.sequence import salted_join
-from crawlscope.operators.behaviour import scanner_sweeps
+from crawlscope.operators.behaviour import human_sessions, scanner_sweeps
 
 T0 = dt.datetime(2026, 8, 1, 0, 0, 0)
 
@@ -54,6 +54,23 @@ def test_sweep_boundaries_match_brute_force(spark):
     assert got == brute_sweeps(rows)
 
 
+def test_sessions_of_readers(spark):
+    def view(i, minute, path, referer=None, client="a", status=200):
+        return (i, T0 + dt.timedelta(minutes=minute), path, client, referer, status, 0, 0)
+
+    rows = [
+        view(2, 1425, "/a.md", "https://claude.ai/chat"), view(1, 1425, "/b.md?view"),  # equal times go by id
+        view(3, 1455, "/b.md"), view(4, 1485.1, "/", "https://google.com/"),  # half an hour is one session, more is not
+        view(5, 1425, "/a.md", client=""), view(6, 1425, "/a.md", client=None), view(7, 1426, "/c.md", status=404), view(8, 1427, "/x.png"),
+    ]
+    schema = "id long, timestamp timestamp_ntz, url_path string, ip_hash string, referer string, status_code int, is_ai_bot int, is_other_bot int"
+    got = sorted(tuple(r) for r in human_sessions(spark.createDataFrame(rows, schema)).collect())
+    assert got == [
+        ("a", rows[0][1], rows[2][1], 3, 2, "/b.md?view", "/b.md", "direct"),
+        ("a", rows[3][1], rows[3][1], 1, 1, "/", "/", "search"),
+    ]
+
+
 def test_salted_join_equals_plain_join(spark):
     rows = spark.createDataFrame([(i, 1 if i % 3 else i % 7) for i in range(500)], "id long, g long")
     groups = spark.createDataFrame([(g, g * 10) for g in range(0, 6)], "g long, v long")
