@@ -15,9 +15,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlscope.llm.expressions import set_aside
 from crawlscope.llm.row_numbers import number_rows
 from crawlscope.session import ensure_checkpoint_dir
 
+RESULTS = ("keep_id", "group_size", "kept", "text_sha256")
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -56,14 +58,14 @@ def mark_duplicates(docs: DataFrame, index: DigestIndex, doc_id: str = "doc_id",
     id too, one stays. Texts that an earlier batch brought are all dropped in
     favour of the earlier row. Columns of `docs` with these names are replaced.
     """
-    return _mark_rows(number_rows(docs), index, doc_id, text)
+    docs, names = set_aside(docs.drop(*RESULTS), "_row", "_digest", "digest", "keep_row", "batch")
+    return _mark_rows(number_rows(docs), index, doc_id, text).drop("_row").withColumnsRenamed(names)
 
 
 def _mark_rows(docs: DataFrame, index: DigestIndex, doc_id: str, text: str) -> DataFrame:
     """`mark_duplicates` for rows that have their `_row` already."""
     ensure_checkpoint_dir(docs.sparkSession)
-    results = ("keep_id", "group_size", "kept", "text_sha256")
-    others = [c for c in docs.columns if c not in (*results, text, "_row")]
+    others = [c for c in docs.columns if c not in (text, "_row")]
     batch = uuid.uuid4().hex
     hashed = docs.select(
         *[F.col(f"`{c}`") for c in others],
@@ -91,6 +93,8 @@ def _mark_rows(docs: DataFrame, index: DigestIndex, doc_id: str, text: str) -> D
 
 def drop_duplicates(docs: DataFrame, index: DigestIndex, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of `docs` that stay, with their columns as they were."""
+    columns = docs.columns
+    docs, names = set_aside(docs, "_row")
     numbered = number_rows(docs)
     dropped = _mark_rows(numbered.select("_row", doc_id, text), index, doc_id, text).where(~F.col("kept")).select("_row")
-    return numbered.join(dropped, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return numbered.join(dropped, "_row", "left_anti").drop("_row").withColumnsRenamed(names).select(*[F.col(f"`{c}`") for c in columns])

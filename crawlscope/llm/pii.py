@@ -2,7 +2,8 @@
 
 Regular expressions propose spans, validators confirm them (the Luhn digit of
 cards, the mod-97 remainder of bank accounts, the value range of addresses),
-and context words close by raise a span's score. Everything is built from
+and context words close by raise a span's score. Digits that only look like a
+telephone number count as one only where such a word says so. Everything is built from
 Spark's own functions and works on the row it stands in: no shuffle, no
 Python.
 
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlscope.llm.expressions import let
+from crawlscope.llm.expressions import let, set_aside
 
 CONTEXT = 40  # characters looked at on either side of a span
 BLOCK = 256
@@ -34,6 +35,7 @@ class Kind:
     valid: Callable[[Column], Column]
     context: str
     core: bool = True
+    score: float = 0.6  # of a valid match; a context word close by adds 0.4
 
 
 def _digits(value: Column) -> Column:
@@ -94,6 +96,15 @@ KINDS = (
         r"(?i)\b(?:iban|account|konto|compte|cuenta|bank)",
         core=False,
     ),
+    Kind(
+        "local_phone",
+        r"(?<![A-Za-z0-9+(])(?<![0-9][ .-])\(?[0-9]{2,5}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![A-Za-z0-9])(?![ .-][0-9])",
+        "[0-9][ .)-]{1,2}[0-9]{3}",
+        lambda v: F.length(_digits(v)).between(9, 12),
+        r"(?i)\b(?:phone|call|tel|mobile|fax|ring|dial)",
+        core=False,
+        score=0.3,
+    ),
     Kind(
         "credential",
         rf"(?i)(?<![A-Z0-9])(?:AKIA[A-Z0-9]{{16}}(?![A-Z0-9])|[A-Z0-9]*+(?<={SECRET}){ASSIGNED}(?:\"{VALUE}\"?|'{VALUE}'?|{VALUE}))",
@@ -138,6 +149,12 @@ def _with_matches(docs: DataFrame, text: str, kinds: tuple[Kind, ...]) -> DataFr
     return docs.withColumns(found).withColumns(between)
 
 
+def _score(kind: Kind, gaps: Column, i: Column) -> Column:
+    """Score of the match number `i` of a text, by what stands on either side of it."""
+    near = F.concat(F.right(F.get(gaps, i), F.lit(CONTEXT)), F.lit(" "), F.left(F.get(gaps, i + 1), F.lit(CONTEXT)))
+    return F.lit(kind.score) + F.when(near.rlike(kind.context), 0.4).otherwise(0.0)
+
+
 def find_personal_data(
     docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS, least_score: float = 0.5
 ) -> DataFrame:
@@ -145,11 +162,11 @@ def find_personal_data(
 
     Positions count code points; `stop` is exclusive. Matches of one kind do
     not overlap; different kinds may. Core kinds (email, ip, card, phone) are
-    reported whenever they are valid; the others need `least_score`, where 0.6
-    is for a confirmed pattern and 0.4 more for a context word close by. NULL
+    reported whenever they are valid; the others need `least_score`. A valid
+    match has its kind's score, and 0.4 more with a context word close by. NULL
     and empty texts have no spans. A column of `docs` named `spans` is replaced.
     """
-    others = [c for c in docs.columns if c != "spans"]
+    others = docs.drop("spans").columns
     staged = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("_doc"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text"))
     staged = _with_matches(staged, "_text", kinds)
 
@@ -159,7 +176,6 @@ def find_personal_data(
         lengths = F.zip_with(F.concat(F.array(F.lit("")), values), gaps, lambda v, gap: (F.length(v) + F.length(gap)).cast("long"))
 
         def span(value: Column, i: Column, at: Column) -> Column:
-            near = F.concat(F.right(F.get(gaps, i), F.lit(CONTEXT)), F.lit(" "), F.left(F.get(gaps, i + 1), F.lit(CONTEXT)))
             # A match begins where its gap ends.
             start = F.get(at, i + 1)
             return F.struct(
@@ -168,7 +184,7 @@ def find_personal_data(
                 (start + F.length(value)).alias("stop"),
                 F.lit(kind.name).alias("kind"),
                 value.alias("value"),
-                (F.lit(0.6) + F.when(near.rlike(kind.context), 0.4).otherwise(0.0)).alias("score"),
+                _score(kind, gaps, i).alias("score"),
             )
 
         found = let(starts(lengths), lambda at: F.transform(values, lambda value, i: span(value, i, at)))
@@ -179,20 +195,26 @@ def find_personal_data(
     return staged.withColumn("spans", merged).select("_doc.*", "spans")
 
 
-def _masked(values: Column, kind: Kind) -> Column:
-    return F.transform(values, lambda v: F.when(kind.valid(v), F.lit(f"[{kind.name}]")).otherwise(v))
-
-
-def mask_personal_data(docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
-    """`docs` with every valid match replaced by its kind in brackets, such as `[email]`.
+def mask_personal_data(
+    docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS, least_score: float = 0.5
+) -> DataFrame:
+    """`docs` with all that `find_personal_data` reports replaced by its kind in brackets, such as `[email]`.
 
     Kinds are masked one after the other, so overlapping spans end up masked
-    once. NULL texts stay NULL; texts without personal data stay as they are.
+    once. Those that depend on context come first, while it is unchanged. NULL
+    texts stay NULL; texts without personal data stay as they are.
     """
-    for kind in kinds:
-        found = _with_matches(docs, f"`{text}`", (kind,))
-        name = f"_{kind.name}"
-        put = _masked(F.col(name), kind)
-        rebuilt = F.array_join(F.flatten(F.zip_with(f"{name}_gaps", put, lambda gap, v: F.array(gap, F.coalesce(v, F.lit(""))))), "")
+    docs, names = set_aside(docs, *[f"_{kind.name}{end}" for kind in kinds for end in ("", "_gaps")])
+    for kind in sorted(kinds, key=lambda kind: kind.core or kind.score >= least_score):
+        found, name = _with_matches(docs, f"`{text}`", (kind,)), f"_{kind.name}"
+
+        def put(value: Column, i: Column) -> Column:
+            counts = kind.valid(value)
+            if not kind.core and kind.score < least_score:
+                counts = counts & (_score(kind, F.col(f"{name}_gaps"), i) >= least_score)
+            return F.when(counts, F.lit(f"[{kind.name}]")).otherwise(value)
+
+        pieces = F.zip_with(f"{name}_gaps", F.transform(name, put), lambda gap, v: F.array(gap, F.coalesce(v, F.lit(""))))
+        rebuilt = F.array_join(F.flatten(pieces), "")
         docs = found.withColumn(text, F.when(F.size(name) > 0, rebuilt).otherwise(F.col(f"`{text}`"))).drop(name, f"{name}_gaps")
-    return docs
+    return docs.withColumnsRenamed(names)

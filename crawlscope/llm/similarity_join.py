@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlscope.llm.components import connected_components
+from crawlscope.llm.expressions import set_aside
 from crawlscope.llm.row_numbers import number_rows
 from crawlscope.llm.word_hashes import hash_words, mix, run_hashes
 from crawlscope.session import ensure_checkpoint_dir, run_folder
@@ -301,10 +302,10 @@ def link_similar(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "
     nothing. Rows with a NULL id are linked like others, but an id that isn't
     NULL comes before NULL. Columns of `docs` with the results' names are replaced.
     """
-    others = [c for c in docs.columns if c not in ("n_shingles", "component_id")]
+    docs, names = set_aside(docs.drop("n_shingles", "component_id"), "_row")
     numbered = number_rows(docs)
     results = link_rows(numbered, n, percent, doc_id, text)
-    return numbered.select("_row", *[F.col(f"`{c}`") for c in others]).join(results, "_row").drop("_row")
+    return numbered.join(results, "_row").drop("_row").withColumnsRenamed(names)
 
 
 def link_rows(numbered: DataFrame, n: int, percent: int, doc_id: str, text: str) -> DataFrame:

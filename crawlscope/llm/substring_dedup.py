@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlscope.llm.expressions import set_aside
 from crawlscope.llm.packed_arrays import from_steps, planes, steps, values_of
 from crawlscope.llm.row_numbers import number_rows
 from crawlscope.llm.word_hashes import hash_words, run_hashes
@@ -183,7 +184,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", te
     columns: `n_words`, `n_removed` and `kept_text`, the kept words joined by
     one space. NULL texts have no words. Columns with these names are replaced.
     """
-    others = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept_text")]
+    docs, names = set_aside(docs.drop("n_words", "n_removed", "kept_text"), "_row", "_starts", "_kept")
+    others = docs.columns
     numbered = number_rows(docs)
     texts = numbered.select(
         "_row",
@@ -211,4 +213,4 @@ def remove_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", te
             yield pd.DataFrame(out, columns=["n_words", "n_removed", "kept_text"])
 
     joined = numbered.join(repeats, "_row", "left").withColumn("_kept", keep(F.col(f"`{text}`"), F.col("_starts")))
-    return joined.select(*[F.col(f"`{c}`") for c in others], "_kept.*")
+    return joined.select(*[F.col(f"`{c}`") for c in others], "_kept.*").withColumnsRenamed(names)

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlscope.llm.expressions import set_aside
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -60,7 +62,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     ).first()
     labels, slashes = depth["labels"], depth["slashes"]
 
-    others = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    pages, names = set_aside(pages.drop("host", "path", "rule", "verdict"), "_scope_host", "_scope_path")
+    others = [F.col(f"`{c}`") for c in pages.columns]
     split = pages.select(*others, url_host(F.col(f"`{url}`")).alias("host"), url_path(F.col(f"`{url}`")).alias("path"))
     shallow = _slashes(F.col("path")) <= slashes
     scoped = split.select(
@@ -110,4 +113,4 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     )
     return scoped.join(best, ["_scope_host", "_scope_path"], "left").select(
         *others, "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
-    )
+    ).withColumnsRenamed(names)

@@ -231,6 +231,63 @@ def test_personal_data(spark):
     assert masked[0].startswith("é [email] [email] [ip].[ip] 999.1.1.1, [card] x 41") and masked[1] is None and masked[3] == "plain"
 
 
+def test_local_phone_numbers_need_context(spark):
+    # Numbers made up for the test.
+    cases = {
+        "Call (555) 010-0199 now": ["(555) 010-0199"], "Part 555-010-0199 fits": [], "tel. 030 1234 5678": ["030 1234 5678"],
+        "call 4111 1111 1111 1112 x": [], "phone +1 555 010 0199": [], "tel 555 010 0199 or " + "far " * 20 + "555 010 0198": ["555 010 0199"],
+    }
+    docs = frame(spark, list(cases))
+    found = {r.text: [s.value for s in r.spans if s.kind == "local_phone"] for r in pii.find_personal_data(docs).collect()}
+    assert found == cases
+    for r in pii.mask_personal_data(docs).collect():
+        text = list(cases)[r.doc_id]
+        for value in cases[text]:
+            text = text.replace(value, "[local_phone]")
+        assert r.text == text.replace("+1 555 010 0199", "[phone]")
+
+
+def test_personal_data_equals_a_plain_search(spark):
+    pick = random.Random(11)
+    cases = ["".join(pick.choices(["1", "23", "4111", " ", ".", "-", "+", "(", ")", "@", "a.b", "é", "\n", "199"], k=pick.randint(0, 60))) for _ in range(3000)]
+
+    def luhn(digits):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    def digits(value):
+        return re.sub("[^0-9]", "", value)
+
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15),
+    }
+    for r in pii.find_personal_data(frame(spark, cases)).collect():
+        want = [(m.start(), rank, m.end()) for rank, (p, valid) in enumerate(plain.values()) for m in re.finditer(p, r.text) if valid(m[0])]
+        assert [(s.start, s.rank, s.stop) for s in r.spans if s.kind in plain] == sorted(want), r.text
+
+
+def test_columns_with_the_names_of_inner_ones_stay(spark):
+    names = ["batch", "Digest", "keep_row", "_row", "_starts", "_kept", "_email", "_scope_host", "_id", "_judged"]
+    table = frame(spark, ["one two", "one two", "http://a.com/x"]).select("doc_id", "text", *[F.lit(n).alias(n) for n in names], F.lit("old").alias("Spans"), F.lit("old").alias("Path"))
+    docs = stored(spark, table, "clashes")
+    index = [exact_dedup.DigestIndex(spark, run_folder(spark, "clash-index"), 4) for _ in range(2)]
+    rules = spark.createDataFrame([("a.com", "/", "block")], "host string, path string, verdict string")
+    results = {
+        "mark": exact_dedup.mark_duplicates(docs, index[0]), "drop": exact_dedup.drop_duplicates(docs, index[1]),
+        "links": similarity_join.link_similar(docs), "repeats": substring_dedup.remove_repeats(docs), "find": pii.find_personal_data(docs),
+        "mask": pii.mask_personal_data(docs), "urls": url_filters.judge_urls(docs, rules, url="text"), "near": corpus_pipeline.drop_near_copies(spark, docs, ""),
+        "language": corpus_pipeline.identify_language(spark, docs.withColumn("lang", F.lit("en")), ""),
+    }
+    for name, result in results.items():
+        rows = result.collect()
+        assert rows and all(r[n] == n for r in rows for n in names), name
+        lower_case = [c.lower() for c in result.columns]
+        assert len(set(lower_case)) == len(lower_case), name
+
+
 def test_credentials_in_every_notation(spark):
     value = "0123456789abcdef0123456789abcdef01234567"  # made up for the test, as are the texts around it
     found = [f'token = "{value}"', f"TOKEN='{value.upper()}'", f'"apikey": "{value}"', f"Password:\t{value}", f"mysecret={value}"]
