@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlscope.llm import exact_dedup, jobs, language_id, pii, similarity_join
+from crawlscope.llm.expressions import set_aside
 from crawlscope.llm.row_numbers import number_rows
 from crawlscope.session import run_folder
 
@@ -25,9 +26,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    docs, names = set_aside(docs, "_judged")
     judged = docs.withColumn("_judged", language_id.predict(docs, model, F.col("text")))
     told = judged.where((F.col("_judged.lang_pred") != language_id.UNDETERMINED) & (F.col("_judged.score") >= LEAST_SCORE))
-    return told.withColumn("lang", F.coalesce("lang", "_judged.lang_pred")).drop("_judged")
+    return told.withColumn("lang", F.coalesce("lang", "_judged.lang_pred")).drop("_judged").withColumnsRenamed(names)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,9 +39,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of each group of texts that share 80 % of their five-word shingles."""
+    docs, names = set_aside(docs, "_row", "_id")
     numbered = number_rows(docs)
     linked = similarity_join.link_rows(numbered.withColumn("_id", F.col("_row")), n=5, percent=80, doc_id="_id", text="text")
-    return numbered.join(linked.where("component_id <> _row"), "_row", "left_anti").drop("_row")
+    return numbered.join(linked.where("component_id <> _row"), "_row", "left_anti").drop("_row").withColumnsRenamed(names)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
