@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlscope.jobs import ingest
+from crawlscope.jobs import REPORT_AS_OF, ingest
 from crawlscope.operators import audits as A
 from crawlscope.session import ensure_checkpoint_dir, run_folder, use_utc
 from crawlscope.sources.logs import read_access_logs, read_table
@@ -30,6 +30,10 @@ def relabel_access_log(spark, folder):
     return spark.read.parquet(target)
 
 
+def traffic_anomalies(spark, folder, as_of=REPORT_AS_OF):
+    return A.traffic_anomalies(_logs(spark, folder), as_of)
+
+
 def ingest_reconciliation(spark, folder, log: DataFrame | None = None):
     """Captured requests per day and outcome. Days on which the written log differs are reported as warnings.
 

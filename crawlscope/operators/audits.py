@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crawlscope.functions.columns import to_instant
 from crawlscope.operators import ingest as E
 from crawlscope.operators.flags import referrer_category, referrer_host
+from crawlscope.session import ensure_checkpoint_dir
 
 # A whole name with bot, crawler or spider in it, before a version such as /1.0 or /v2.
 CRAWLER_NAME = r"(?i)(?<![a-z0-9_-])([a-z0-9_-]*(?:bot|crawler|spider)[a-z0-9_-]*)(?=/v?[0-9])"
@@ -59,6 +63,44 @@ def relabel_access_log(logs: DataFrame) -> DataFrame:
     )
 
 
+def _middle(values: Column) -> Column:
+    """Median of an array of numbers without NULLs."""
+    ordered = F.sort_array(values)
+    return (F.get(ordered, F.floor((F.size(values) - 1) / 2).cast("int")) + F.get(ordered, F.floor(F.size(values) / 2).cast("int"))) / 2
+
+
+def traffic_anomalies(logs: DataFrame, as_of=None, days: int = 28, factor: float = 5) -> DataFrame:
+    """Days on which a crawler, other bots or people came far more or less often than usual.
+
+    A day is compared with the `days` days before it: `usual` is their median
+    and `spread` the median distance from it, which a single flood or outage
+    barely moves. Days without any request count as 0, so a crawler that stays
+    away is noticed. Days before the log has that much history are not judged.
+
+    Only the counts per series and day are put in order, so the work beyond one
+    pass over the log depends on the length of the calendar, not on the traffic.
+    """
+    last = to_instant(as_of).date() - dt.timedelta(days=1)
+    ensure_checkpoint_dir(logs.sparkSession)
+    series = F.when(F.col("is_ai_bot") == 1, F.col("bot_name")).when(F.col("is_other_bot") == 1, "other_bot").otherwise("human")
+    counts = (
+        relabel_access_log(logs).where(F.col("day") <= F.lit(last)).groupBy(series.alias("series"), "day").agg(F.count(F.lit(1)).alias("hits")).checkpoint()
+    )
+    first = counts.agg(F.min("day")).first()[0] or last
+    calendar = counts.select("series").distinct().withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    filled = calendar.alias("c").join(counts.alias("n"), F.col("c.series").eqNullSafe(F.col("n.series")) & (F.col("c.day") == F.col("n.day")), "left")
+    before = F.collect_list("hits").over(Window.partitionBy("series").orderBy("day").rowsBetween(-days, -1))
+    judged = (
+        filled.select("c.series", "c.day", F.coalesce("n.hits", F.lit(0)).alias("hits"))
+        .withColumn("before", before)
+        .where(F.size("before") == days)
+        .withColumn("usual", _middle(F.col("before")))
+        .withColumn("spread", _middle(F.transform("before", lambda hits: F.abs(hits - F.col("usual")))))
+    )
+    unusual = judged.where(F.abs(F.col("hits") - F.col("usual")) > factor * F.greatest("spread", F.lit(1.0)))
+    return unusual.select("series", "day", "hits", "usual", "spread", F.when(F.col("hits") > F.col("usual"), "high").otherwise("low").alias("direction"))
+
+
 def ingest_reconciliation(raw: DataFrame) -> DataFrame:
     """Captured requests per day and outcome; together they are all rows of `raw`.
 

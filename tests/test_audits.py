@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+import random
+from datetime import date, timedelta
+from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from crawlscope.jobs import audits as jobs
 from crawlscope.jobs import ingest
@@ -85,3 +88,33 @@ def test_requests_lost_on_the_way_to_the_log_are_reported(spark, sf001, monkeypa
     monkeypatch.setattr(ingest, "ingest_requests", lambda *_: log.where(log["id"] != lost.id))
     assert jobs.ingest_reconciliation(spark, sf001).columns == ["day", "outcome", "requests"]
     assert [m[:10] for m in caplog.messages] == [str(lost.timestamp.date())]
+
+
+def test_traffic_anomalies_equal_a_plain_calculation(spark):
+    pick, first = random.Random(12), date(2026, 6, 1)
+    hits = {"GPTBot": [pick.choice([0, 2, 3, 4]) for _ in range(60)], "human": [pick.randint(3, 30) for _ in range(60)], "other_bot": [0] * 50 + [1, 5, 6, 7, 0, 0, 9, 0, 0, 0]}
+    hits["GPTBot"][40], hits["human"][0], hits["human"][45], hits["human"][50] = 30, 1, 0, 90
+    rows = [(first + timedelta(days=i), name, n) for name, counts in hits.items() for i, n in enumerate(counts)]
+    logs = (
+        spark.createDataFrame(rows, "date date, name string, n int")
+        .withColumn("again", F.explode(F.expr("array_repeat(0, n)")))
+        .select(
+            F.col("date").cast("timestamp_ntz").alias("timestamp"), F.lit(BROWSER).alias("user_agent"), (F.col("name") == "GPTBot").cast("int").alias("is_ai_bot"),
+            F.when(F.col("name") == "GPTBot", "GPTBot").alias("bot_name"), (F.col("name") == "other_bot").cast("int").alias("is_other_bot"),
+        )
+    )
+    want = set()
+    for name, counts in hits.items():
+        for i in range(28, 58):  # the last two days come after the time of the report
+            usual = median(counts[i - 28 : i])
+            spread = median(abs(n - usual) for n in counts[i - 28 : i])
+            if abs(counts[i] - usual) > 5 * max(spread, 1):
+                want.add((name, first + timedelta(days=i), counts[i], usual, spread, "high" if counts[i] > usual else "low"))
+    assert {r[0] for r in want} == {"GPTBot", "human", "other_bot"} and want == {tuple(r) for r in audits.traffic_anomalies(logs, first + timedelta(days=58)).collect()}
+    assert not audits.traffic_anomalies(logs.limit(0), first).collect()
+
+
+def test_traffic_anomalies_job(spark, sf001):
+    got = jobs.traffic_anomalies(spark, sf001)
+    assert got.columns == ["series", "day", "hits", "usual", "spread", "direction"]
+    assert all(abs(r.hits - r.usual) > 5 * max(r.spread, 1) for r in got.collect())
