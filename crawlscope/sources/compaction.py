@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crawlscope.functions.sequence import number_within_groups
 from crawlscope.sources.logs import first_retained_day, read_with_files
 from crawlscope.sources.schemas import MERGED_LOG_SCHEMA, STORED_COLUMNS
 
@@ -31,6 +30,18 @@ def _files(rows: DataFrame) -> DataFrame:
     return by_file.groupBy("day").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"))
 
 
+def number_within_groups(rows: DataFrame, name: str = "nth") -> DataFrame:
+    """Number the rows of each day 1, 2, 3 ..., one file after the other.
+
+    Rows have a place in their `file` already, so none of them is moved or
+    sorted for it; only the files' row counts are added up.
+    """
+    earlier = Window.partitionBy("day").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("day", "file").agg(F.count(F.lit(1)).alias("_rows"))
+    before = files.select("file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    return rows.join(F.broadcast(before), "file").withColumn(name, F.col("_before") + F.col("place") + 1).drop("_before")
+
+
 def compact_log_store(spark: SparkSession, store: str, max_rows: int = 1_000_000) -> DataFrame:
     """Bring each day of the store into as few files as `max_rows` rows a file allow.
 
@@ -59,8 +70,8 @@ def _merge(old: DataFrame, store: str, max_rows: int) -> None:
     spark, version = old.sparkSession, uuid.uuid4().hex
     folder = f"{store}-compacted/version={version}"
     # All parts of a day but the last are full, so parts that meet in a task still make full files.
-    numbered = number_within_groups(old.select(*STORED_COLUMNS), ["day"], [F.col("timestamp"), F.col("id")], "nth")
-    parts = numbered.repartition("day", F.floor((F.col("nth") - 1) / max_rows)).select(*STORED_COLUMNS)
+    numbered = number_within_groups(old).withColumn("part", F.floor((F.col("nth") - 1) / max_rows))
+    parts = numbered.select(*STORED_COLUMNS, "part").repartition("day", "part").select(*STORED_COLUMNS)
     ordered = parts.sortWithinPartitions("day", "is_ai_bot", "bot_name", "timestamp")
     ordered.write.option("maxRecordsPerFile", max_rows).partitionBy("day").parquet(folder)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crawlscope.session import run_folder
 from crawlscope.sources import compaction
-from crawlscope.sources.logs import read_log_store, retain_store, with_day, write_log_rows
+from crawlscope.sources.logs import read_log_store, read_with_files, retain_store, with_day, write_log_rows
 from crawlscope.sources.schemas import ACCESS_LOG_SCHEMA
 
 
@@ -73,3 +73,11 @@ def test_expired_days_stay_hidden(spark, store):
     expired = retain_store(spark, store, "2026-07-03 00:00:00", days=1)
     assert [f.rsplit("/", 1)[1] for f in expired] == ["day=2026-07-01"] * 2
     assert {r.day.day for r in compaction.compact_log_store(spark, store).collect()} == {2, 3}
+
+
+def test_rows_are_numbered_where_they_are(spark, store):
+    """Numbers follow the files, so the log isn't sorted or copied for them."""
+    numbered = compaction.number_within_groups(read_with_files(spark, store))
+    assert "rangepartitioning" not in numbered._jdf.queryExecution().executedPlan().toString()
+    days = {r.day.day: sorted(r.nth) for r in numbered.groupBy("day").agg(F.collect_list("nth").alias("nth")).collect()}
+    assert days == {1: list(range(1, 51)), 2: list(range(1, 50)), 3: [1]}
