@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from crawlscope.jobs import behaviour, social
+from crawlscope.operators import learning
 
 
 def test_bot_detector_on_held_out_clients(spark, sf001):
@@ -32,3 +33,14 @@ def test_engagement_forecast_beats_the_mean_on_held_out_posts(spark, sf001):
     ).first()
     assert held.count() > 100
     assert errs["model"] < errs["baseline"]
+
+
+def test_more_posts_make_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(learning, "POSTS_A_TASK", 2)
+    posts = spark.range(60).selectExpr(
+        "id AS post_id", "'a' AS account_id", "'post' AS post_type", "TIMESTAMP_NTZ '2026-07-01 08:00:00' AS posted_at",
+        "100 + id AS impressions", "id % 9 AS likes",
+    )
+    predicted = learning.engagement_forecast(posts)
+    assert predicted.count() == 60
+    assert predicted.rdd.getNumPartitions() == 30
