@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 SIZES = (1, 2, 3)
 UNDETERMINED = "und"
-CHUNK = 1_000_000  # characters scored at a time
+CHUNK = 1_000_000  # characters of the largest piece of a text
+LOT = 100_000  # characters of shorter texts taken together
 
 
 def letter_table() -> np.ndarray:
@@ -33,12 +34,12 @@ def letter_table() -> np.ndarray:
 
 
 def _pieces(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
-    """Rows and texts in lots of at most CHUNK characters; a longer text comes in several pieces."""
+    """Rows and texts in lots of at most LOT characters, or of one text; one above CHUNK comes in several pieces."""
     rows, lot, size = [], [], 0
     for row, text in enumerate(texts):
         for at in range(0, len(text or ""), CHUNK):
             piece = text[at : at + CHUNK]
-            if size + len(piece) > CHUNK and lot:
+            if size + len(piece) > LOT and lot:
                 yield rows, lot
                 rows, lot, size = [], [], 0
             rows.append(row)

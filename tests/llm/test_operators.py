@@ -187,6 +187,13 @@ def test_sentencepiece_columns(spark):
         assert tuple(r.d) == (len(want), *digests)
 
 
+def test_short_texts_are_judged_in_small_lots():
+    lots = list(language_id._pieces(["word " * 1000] * 500 + [None, "long " * 300_000]))
+    assert max(len(text) for _, lot in lots for text in lot) == language_id.CHUNK
+    assert all(len(lot) == 1 or sum(map(len, lot)) <= 100_000 for _, lot in lots)
+    assert [row for rows, _ in lots for row in rows] == [*range(500), 501, 501]
+
+
 def test_packing_keeps_every_id_once(spark):
     from tokenizers import Tokenizer
 
