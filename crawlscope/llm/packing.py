@@ -23,6 +23,8 @@ import zlib
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from operator import itemgetter
+from string import ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
 import pandas as pd
@@ -33,6 +35,9 @@ from crawlscope.session import ensure_checkpoint_dir
 
 WINDOWS = (4096, 2048, 1024, 512)
 CACHED_WORDS = 400_000
+WORDS_AT_ONCE = 200
+PUNCTUATION = punctuation.encode()
+ACCENTS = (b"\xcc", b"\xcd")  # first bytes of the combining accents in UTF-8
 MAX_PADDING = 1 / 128  # of a sequence; fuller ones are wanted before documents are cut
 
 
@@ -40,25 +45,57 @@ def word_tokenizer(tokenizer_json: str, end_id: int):
     """A function from a text to its ids as little-endian 32-bit bytes, ending in `end_id`.
 
     Texts are taken apart at spaces and line feeds, which the tokenizer drops,
-    and the ids of frequent words are remembered.
+    and before closing punctuation, which it never joins to a letter or digit.
+    The ids of words without it are remembered. New words are encoded many at a
+    time, as one text; the place of each id in it tells whose it is.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    known: dict[str, bytes] = {"": b""}
+    folds = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+    added = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
+    known: dict[bytes, bytes] = {b"": b""}
     end = np.array([end_id], "<u4").tobytes()
 
+    def learn(words: list[bytes]) -> None:
+        lot = b" ".join([*words, b""]).decode()
+        encoded = tokenizer.encode(lot, add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4").tobytes()
+        places = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64, len(ids) // 4)
+        spaces = np.flatnonzero(np.frombuffer(lot.encode("utf-32-le"), "<u4") == ord(" "))
+        start = 0
+        for word, stop in zip(words, (4 * np.searchsorted(places, spaces)).tolist()):
+            known[word] = ids[start:stop]
+            start = stop
+
     def encode(text: str | None) -> bytes:
-        words = (text or "").replace("\n", " ").split(" ")
-        new = list(set(words).difference(known))
-        fresh = {}
-        if new:
-            encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, encoded)}
-            if len(known) < CACHED_WORDS:
-                known.update((w, ids) for w, ids in fresh.items() if len(w) <= 64)
-        return b"".join([known[w] if w in known else fresh[w] for w in words] if new else map(known.__getitem__, words)) + end
+        raw = (text or "").encode()
+        folded = raw.lower()
+        if any(token in folded for token in added):
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() + end
+        # With an accent that follows, some small letters have a composed form where the capital has none.
+        if folds and not any(lead in raw for lead in ACCENTS):
+            raw = folded
+        words = raw.replace(b"\n", b" ").split(b" ")
+        new = set(words).difference(known)
+        closed = {}
+        for word in new:
+            bare = word.rstrip(PUNCTUATION)
+            if len(bare) < len(word) and bare[-1:].isalnum():
+                closed[word] = bare, word[len(bare) :]
+        unknown = list(new.difference(closed).union(*closed.values()).difference(known))
+        for at in range(0, len(unknown), WORDS_AT_ONCE):
+            learn(unknown[at : at + WORDS_AT_ONCE])
+        for word, (bare, closing) in closed.items():
+            known[word] = known[bare] + known[closing]
+        ids = b"".join(map(known.__getitem__, words)) + end
+        for word in [*closed, *(w for w in unknown if len(w) > 64)]:
+            del known[word]
+        if len(known) > CACHED_WORDS:
+            known.clear()  # frequent words are soon back
+            known[b""] = b""
+        return ids
 
     return encode
 

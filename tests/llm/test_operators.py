@@ -212,6 +212,38 @@ def test_packing_keeps_every_id_once(spark):
         assert sequence["length"].sum() <= sequence["window"].iloc[0]
 
 
+def test_words_are_encoded_once_in_all_their_forms(monkeypatch):
+    import tokenizers
+
+    model, encoded = tokenizer_file("word_bpe_49k.json").decode(), []
+    whole = tokenizers.Tokenizer.from_str(model)
+
+    class Recorder:
+        """Notes every word that the tokenizer is given."""
+
+        from_str = classmethod(lambda cls, _: cls())
+
+        def __getattr__(self, name):
+            return getattr(whole, name)
+
+        def encode(self, text, **options):
+            encoded.extend(text.split())
+            return whole.encode(text, **options)
+
+        def encode_batch_fast(self, words, **options):
+            encoded.extend(words)
+            return whole.encode_batch_fast(words, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Recorder)
+    encode = packing.word_tokenizer(model, 2)
+    # Made-up texts; some hold the names of special tokens, or accents that join their letter.
+    for text in ["Harbour harbour, HARBOUR. harbour?!", "it's IT'S. dogs' 1,000. x_. (a).", "a<|endoftext|>. b", "<|ENDOFTEXT|>.",
+                 "H\u0331. h\u0331. J\u030c, I\u0307. \u0130. \u0958.", "\u00c9t\u00e9. \u00e9t\u00e9\tx\n\u0301a  b ", "\u0301 \u0308. \0 \0.", ""]:
+        want = [*whole.encode(text, add_special_tokens=False).ids, 2]
+        assert np.frombuffer(encode(text), "<u4").tolist() == want, text
+    assert sum("harbour" in word.lower() for word in encoded) == 1
+
+
 @pytest.mark.parametrize("histogram", [{2500: 9}, {1: 5000, 4000: 3}, {700: 11, 90: 2}, {}])
 def test_plan_places_every_rest(histogram):
     slots, sequences = packing.plan(histogram)
