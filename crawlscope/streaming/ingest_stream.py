@@ -86,8 +86,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: S
     name = f"{stream}-{batch_id}"
     E.quarantined(batch).write.mode("append").parquet(f"{tables.quarantine}/batch={name}")
 
-    rows = E.ingest_requests(batch).checkpoint(eager=True)
-    fresh = new_rows_only(spark, rows, tables.log, same_day_ids=True).checkpoint(eager=True)
+    incoming = batch.select("id", F.to_date("timestamp").alias("day"))
+    fresh = new_rows_only(spark, E.ingest_requests(batch), tables.log, same_day_ids=True, incoming=incoming).checkpoint(eager=True)
     _add_change(reports.daily_audience(fresh, days=None), tables.daily_audience, name)
     _add_change(daily_bot_hits(fresh), tables.bot_hits, name)
     write_log_rows(fresh, tables.log)

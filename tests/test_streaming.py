@@ -76,3 +76,14 @@ def test_a_batch_that_broke_off_counts_once(spark, monkeypatch, step):
     seen = T0 + dt.timedelta(minutes=7)
     assert [tuple(r) for r in read_bot_hits(spark, tables).collect()] == [("GPTBot", T0.date(), 2, 1, seen)]
     assert [(r.id, r.path, r.reason) for r in read_quarantine(spark, tables).collect()] == [(None, "/y", "missing_id")]
+
+
+def test_a_batch_is_stored_once_before_it_is_logged(spark, monkeypatch):
+    tables, stored = StreamTables(tempfile.mkdtemp(prefix="stream-test-") + "/out"), []
+    batches = [spark.createDataFrame([_req(i, i), _req(9, 9)], RAW_REQUEST_SCHEMA) for i in range(2)]
+    checkpoint = type(batches[0]).checkpoint
+    monkeypatch.setattr(type(batches[0]), "checkpoint", lambda self, *args, **more: stored.append(1) or checkpoint(self, *args, **more))
+    for i, batch in enumerate(batches):
+        ingest_batch(spark, batch, i, tables)
+    assert len(stored) == 2
+    assert sorted(r.id for r in read_stream_log(spark, tables).collect()) == [0, 1, 9]
