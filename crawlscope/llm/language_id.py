@@ -144,4 +144,5 @@ def predict(docs: DataFrame, model: LanguageModel, text: Column) -> Column:
             best = np.where(count > 0, odds.argmax(axis=1), len(model.languages))
             yield pd.DataFrame({"lang_pred": names[best], "score": np.where(count > 0, odds.max(axis=1) / odds.sum(axis=1), 0.0)})
 
-    return judge(text)
+    # Otherwise a filter on the result has Spark judge each text a second time, in Python workers of its own.
+    return judge.asNondeterministic()(text)

@@ -12,19 +12,22 @@ most d n-grams agree fully in at least one of d + 1 groups. The hash of a
 group's content is the key of a block, and each block has its tree.
 
 Only connected texts are asked for, not all pairs. So the first pass compares
-each text of a block with the block's most central text only. The trees then search
-the blocks whose texts are not yet connected. A thousand near copies cost a
-thousand comparisons, and no link between different components is missed.
+each text of a block with the block's most central text only. The blocks whose
+texts are not yet connected are then put together by their central text, as a
+family shares most of its blocks, and a tree searches each family. It compares
+whole sets and returns only links between different components, never more than
+a family has texts. A thousand near copies cost a thousand comparisons, and no
+link between different components is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlscope.llm.components import connected_components
@@ -37,11 +40,11 @@ SPARE = 4  # one group more for so many that linked sets may differ in
 DIMENSIONS = 256  # groups whose counts make a point
 COARSE = 32  # dimensions that inner nodes of a tree have
 LEAF = 32
-TILE = 1_000  # points of a block searched in one go
+TILE = 1 << 19  # n-grams of a family searched in one go
 LOT_BYTES = 4 << 20
 SENT_KEYS = 250_000  # handed to Spark at a time
 FILTER_BITS = 1 << 26
-LOT_SETS = 2_000  # sets of small blocks searched by one call
+LOT = 1 << 18  # n-grams of small families searched by one call
 
 
 def _lots(texts: list[str | None]) -> Iterator[list[bytes]]:
@@ -192,24 +195,38 @@ def _set_hash(members: np.ndarray) -> np.int64:
     return mix(np.array([total], np.uint64)).view(np.int64)[0]
 
 
-def _probably_in(texts: DataFrame, rows: DataFrame) -> DataFrame:
-    """`texts` without most of those whose `_row` isn't in `rows`, before anything is shuffled.
+def _spot() -> Column:
+    """The bit of a row in the filter of `_marks`."""
+    return F.pmod(F.xxhash64("_row"), F.lit(FILTER_BITS))
+
+
+def _marks(rows: DataFrame) -> Callable[[pd.Series], np.ndarray]:
+    """Tells by its `_spot` whether a row may be in `rows`.
 
     A filter of FILTER_BITS bits, whatever the number of rows, marks the
     remainders of the rows that are wanted. It lets others pass now and then.
     """
-    spot = F.pmod(F.xxhash64("_row"), F.lit(FILTER_BITS))
-    words = rows.groupBy(F.shiftright(spot, 5).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 32).cast("int"))).alias("bits"))
+    words = rows.groupBy(F.shiftright(_spot(), 5).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (_spot() % 32).cast("int"))).alias("bits"))
     found, marks = words.toArrow(), np.zeros(FILTER_BITS >> 5, np.uint32)
     marks[found["word"].to_numpy()] = found["bits"].to_numpy()
-    sent = texts.sparkSession.sparkContext.broadcast(marks)
+    sent = rows.sparkSession.sparkContext.broadcast(marks)
+
+    def marked(spots: pd.Series) -> np.ndarray:
+        at = spots.to_numpy()
+        return (sent.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1
+
+    return marked
+
+
+def _probably_in(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """`texts` without most of those whose `_row` isn't in `rows`, before anything is shuffled."""
+    marks = _marks(rows)
 
     @F.pandas_udf("boolean")
     def marked(spots: pd.Series) -> pd.Series:
-        at = spots.to_numpy()
-        return pd.Series((sent.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1)
+        return pd.Series(marks(spots))
 
-    return texts.where(marked(spot))
+    return texts.where(marked(_spot()))
 
 
 def link(pairs: DataFrame, sets: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -241,8 +258,8 @@ def link(pairs: DataFrame, sets: DataFrame, texts: DataFrame, n: int, percent: i
     return left.join(right.select("row_b", "text_b"), "row_b").where(linked("text_a", "text_b")).select("a", "b")
 
 
-def central_pairs(shared: DataFrame) -> DataFrame:
-    """Each set of a block (`key`, `set`, `weight`) with the block's centre, as pairs `a` < `b`.
+def block_centres(shared: DataFrame) -> DataFrame:
+    """The `centre` of each block (`key`, `set`, `weight`).
 
     Copies that were edited on their own are closer to the original than to
     each other, and so share more keys with it. The set that meets the most
@@ -250,45 +267,84 @@ def central_pairs(shared: DataFrame) -> DataFrame:
     """
     sizes = shared.groupBy("key").agg((F.count(F.lit(1)) - 1).alias("others"))
     meetings = shared.join(sizes, "key").groupBy("set").agg(F.sum(F.col("others") * F.col("weight")).alias("met"))
-    centres = shared.join(meetings, "set").groupBy("key").agg(F.max(F.struct("met", "set"))["set"].alias("centre"))
+    return shared.join(meetings, "set").groupBy("key").agg(F.max(F.struct("met", "set"))["set"].alias("centre"))
+
+
+def central_pairs(shared: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each set of a block with the block's centre, as pairs `a` < `b`."""
     pairs = shared.join(centres, "key").where("set <> centre")
     return pairs.select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b")).distinct()
 
 
-def unresolved_pairs(members: DataFrame, percent: int, lots: int) -> DataFrame:
-    """Pairs of sets of one block (`block`, `set`, `component`, `size`, `point`) that pass the bound but aren't connected.
+def whole_sets(members: DataFrame, texts: DataFrame, n: int) -> DataFrame:
+    """The n-grams of each `set` of `members`, read again from the text of its row `first`."""
+    wanted = members.select(F.col("first").alias("_row"), "set").distinct()
+    marked = _marks(wanted)
+
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch[marked(batch["spot"])]
+            found, count = [], 0
+            for row, grams in zip(batch["_row"], shingle_sets(list(batch["_text"]), n)):
+                found.append((row, grams.tobytes()))
+                count += len(grams)
+                if count >= SENT_KEYS:
+                    yield pd.DataFrame(found, columns=["_row", "grams"])
+                    found, count = [], 0
+            if found:
+                yield pd.DataFrame(found, columns=["_row", "grams"])
+
+    return texts.select("_row", "_text", _spot().alias("spot")).mapInPandas(sets, "_row long, grams binary").join(wanted, "_row").select("set", "grams")
+
 
-    A block of many points is searched tile by tile, so no task holds all of it.
+def missing_links(members: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+    """Links (`a`, `b`) that connect the components of a family (`family`, `set`, `component`, `size`).
+
+    A large family is searched tile by tile, so no task holds all of it.
     """
-    tiles = members.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("tiles"))
-    tiled = members.join(tiles, "block").withColumn("tile", F.pmod(F.col("set"), F.col("tiles")))
+    tiles = members.groupBy("family").agg(F.ceil(F.sum("size") / TILE).alias("tiles"))
+    tiled = members.join(tiles, "family").withColumn("tile", F.pmod(F.col("set"), F.col("tiles")))
     meeting = tiled.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))).select(
-        "block", "tiles", F.least("tile", "with").alias("low"), F.greatest("tile", "with").alias("high"), "tile", "set", "component", "size", "point"
+        "family", "tiles", F.least("tile", "with").alias("low"), F.greatest("tile", "with").alias("high"), "tile", "set", "component"
     )
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["block", "low", "high"])
-        blocks, low, high, tile, sets, of, sizes = (part[c].to_numpy() for c in ("block", "low", "high", "tile", "set", "component", "size"))
-        cuts = np.flatnonzero((np.diff(blocks) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
-        found: set[tuple[int, int]] = set()
-        for first, last in zip([0, *cuts], [*cuts, len(part)]):
-            own, points = np.arange(first, last), _points(part["point"].iloc[first:last])
-            inside, asking = own[tile[first:last] == low[first]], own[tile[first:last] == high[first]]
-            if low[first] == high[first]:  # one side of each open pair lies outside the largest component
-                names, counts = np.unique(of[own], return_counts=True)
-                asking = own[of[own] != names[counts.argmax()]]
+        found: list[tuple[int, int]] = []
+        for (_, low, high), unit in part.groupby(["family", "low", "high"]):
+            tile, sets, of = (unit[c].to_numpy(copy=True) for c in ("tile", "set", "component"))
+            inside, asking = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+            if low == high:  # one side of each missing link lies outside the largest component
+                names, counts = np.unique(of, return_counts=True)
+                asking = np.flatnonzero(of != names[counts.argmax()])
             if not len(inside) or not len(asking):
                 continue
-            tree = CountTree(points[inside - first], sizes[inside])
+            grams = [np.frombuffer(g, np.uint64) for g in unit["grams"]]
+            sizes = np.array([len(g) for g in grams])
+            starts = np.cumsum(sizes) - sizes
+            points = np.array([np.bincount((g % np.uint64(DIMENSIONS)).astype(np.int64), minlength=DIMENSIONS) for g in grams])
+            names, places = np.unique(np.concatenate(grams), return_inverse=True)
+            del grams
+            tree, own = CountTree(points[inside], sizes[inside]), np.zeros(len(names), bool)
             for i in asking:
-                near = inside[tree.search(points[i - first], sizes[i], percent)]
-                found.update((min(x, sets[i]), max(x, sets[i])) for x in sets[near[of[near] != of[i]]])
-        return pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
-
-    # Small blocks go together in lots, whose number grows with the sets; two tiles of a large one are a lot of their own.
-    unit = F.xxhash64("block", "low", "high")
+                near = inside[tree.search(points[i], sizes[i], percent)]
+                near = near[of[near] != of[i]]
+                if not len(near):
+                    continue
+                mine = places[starts[i] : starts[i] + sizes[i]]
+                own[mine] = True
+                shared = np.add.reduceat(own[places], starts, dtype=np.int64)[near]
+                own[mine] = False
+                for j in near[may_link(shared, sizes[i], sizes[near], percent)]:
+                    if of[j] != of[i]:
+                        found.append((sets[i], sets[j]))
+                        of[of == of[j]] = of[i]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    # Small families go together in lots, whose number grows with their n-grams; two tiles of a large one are a lot of their own.
+    lots = (members.agg(F.sum("size")).first()[0] or 0) // LOT + 1
+    unit = F.xxhash64("family", "low", "high")
     lot = F.when(F.col("tiles") > 1, unit).otherwise(F.pmod(unit, F.lit(lots)))
-    return meeting.withColumn("lot", lot).groupBy("lot").applyInPandas(search, "a long, b long").distinct()
+    return meeting.withColumn("lot", lot).join(grams, "set").groupBy("lot").applyInPandas(search, "a long, b long")
 
 
 def link_similar(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -330,18 +386,17 @@ def link_rows(numbered: DataFrame, n: int, percent: int, doc_id: str, text: str)
         .agg(F.count(F.lit(1)).alias("weight"))
         .checkpoint()
     )
-    stars = central_pairs(shared)
-    links = link(stars, sets, texts, n, percent).checkpoint()
+    centres = block_centres(shared).checkpoint()
+    links = link(central_pairs(shared, centres), sets, texts, n, percent).checkpoint()
     found = connected_components(links)
 
     labelled = shared.join(found, shared["set"] == found["node"], "left").select("key", "set", F.coalesce("component", "set").alias("component"))
     # The two sets of a block of two have been compared already.
     ends = [F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("sets")]
     open_keys = labelled.groupBy("key").agg(*ends).where("low < high and sets > 2")
-    members = labelled.join(open_keys.select(F.col("key").alias("block")), F.col("key") == F.col("block")).join(sets.select("set", "size", "point"), "set")
-    lots = shared.count() // LOT_SETS + 1
-    more = unresolved_pairs(members.select("block", "set", "component", "size", "point"), percent, lots).join(stars, ["a", "b"], "left_anti")
-    links = links.union(link(more, sets, texts, n, percent)).checkpoint()
+    families = labelled.join(open_keys.select("key"), "key").join(centres, "key").select(F.col("centre").alias("family"), "set", "component").distinct()
+    members = families.join(sets.select("set", "size", "first"), "set").checkpoint()
+    links = links.union(missing_links(members, whole_sets(members, texts, n), percent)).checkpoint()
 
     found = connected_components(links).join(sets.select(F.col("set").alias("node"), "least_id"), "node")
     classes = found.groupBy("component").agg(F.min("least_id").alias("component_id"))

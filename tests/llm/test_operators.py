@@ -87,6 +87,29 @@ def test_links_match_all_pairs(spark):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("tile", [1 << 20, 4_000])
+def test_a_family_is_connected_without_all_its_pairs(spark, monkeypatch, tile):
+    monkeypatch.setattr(similarity_join, "TILE", tile)
+    pick = np.random.default_rng(5)
+    base, other = pick.integers(0, 1 << 62, (2, 300)).astype(np.uint64)
+    sets = [np.sort(np.append(common, pick.integers(0, 1 << 62, own).astype(np.uint64))) for common, own in [(base, 5)] * 40 + [(other, 5)] * 20 + [(base, 100)] * 10]
+    members = spark.createDataFrame([(1, i, i, len(s)) for i, s in enumerate(sets)], "family long, set long, component long, size long")
+    grams = spark.createDataFrame([(i, s.tobytes()) for i, s in enumerate(sets)], "set long, grams binary")
+    links = similarity_join.missing_links(members, grams, percent=80).collect()
+    reached = {0, 40}
+    for _ in sets:
+        reached |= {x for pair in links if reached & {pair.a, pair.b} for x in pair}
+    assert reached == set(range(60))
+    assert all((a < 40) == (b < 40) for a, b in links)
+    assert len(links) == 58 if tile > 4_000 else len(links) < 400  # of 970 linked pairs
+
+
+def test_each_text_is_judged_once(spark):
+    docs = frame(spark, ["the cat and the dog", "der Hund und die Katze"]).withColumn("lang", F.when(F.col("doc_id") == 0, "en").otherwise("de"))
+    plan = corpus_pipeline.identify_language(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 @pytest.fixture
 def recut(spark, monkeypatch):
     """Makes Spark cut files anew after a function has run, as it does when an executor comes or goes."""
