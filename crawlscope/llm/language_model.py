@@ -3,8 +3,8 @@
 The model is a weighted backoff automaton. States are the n-grams that words
 have followed. A state has an arc for each word seen after it, with the word's
 smoothed log-probability, and a failure arc to the state without its first
-word, with the weight that smoothing leaves to unseen words. One traversal of
-a text from left to right carries the state and adds up the weights.
+word, with the weight that smoothing leaves to unseen words. A text's
+log-probability is the sum of the weights on its way through the automaton.
 
 The automaton grows with the corpus and would fit no single machine. Texts are
 therefore read in lots. A lot asks for the counts of just those n-grams that
@@ -72,47 +72,28 @@ def _cuts(hashes: np.ndarray, groups: int) -> np.ndarray:
 
 
 class Automaton:
-    """States, arcs and failure arcs for the words of one lot; state 0 is the empty n-gram."""
+    """What each word of one lot adds to the log-probability of its text.
+
+    The state in which a word is read depends on the few words before it alone.
+    So each distinct n-gram takes its last step once, all of them at a time: by
+    its arc, or by a failure arc and the step of the shorter n-gram. `base` has
+    the weights of the distinct words without context, `weights` those of all
+    words where they stand.
+    """
 
     def __init__(self, ngrams: list, counts: list[np.ndarray], total: int, vocabulary: int, strengths: Sequence[float]):
         numbers = [x[2] for x in ngrams]
-        self.words = len(ngrams[0][0])
-        self.base = np.log10((counts[0] + 1) / (total + vocabulary + 1))
         chance = (counts[0] + 1) / (total + vocabulary + 1)
-        states = np.where(counts[0] > 0, np.cumsum(counts[0] > 0), 0)
-        # Every word has an arc from the empty n-gram, unseen ones by the share kept for them.
-        keys, weights, targets = [np.arange(self.words)], [self.base], [states if strengths else states * 0]
-        failure, price, count = [np.zeros(1, int)], [np.zeros(1)], 1
-        lower = np.zeros(self.words, int)
+        self.base = step = np.log10(chance)
+        self.weights = self.base[numbers[0]]
         for n, strength in enumerate(strengths, 1):
-            seen = counts[n - 1] > 0
-            failure.append(lower[seen])
-            price.append(np.log10(strength / (counts[n - 1][seen] + strength)))
-            count += int(seen.sum())
             at = ngrams[n][1]
-            before, suffix = numbers[n - 1][at - 1], numbers[n - 1][at]
-            chance = (counts[n] + strength * chance[suffix]) / (counts[n - 1][before] + strength)
-            arcs = counts[n] > 0
-            lower = states[suffix]
-            after = np.where(arcs, np.cumsum(arcs) + count - 1, 0) if n < len(strengths) else lower
-            keys.append(states[before][arcs] * self.words + numbers[0][at][arcs])
-            weights.append(np.log10(chance[arcs]))
-            targets.append(after[arcs])
-            states = after
-        self.arcs = dict(zip(np.concatenate(keys).tolist(), range(sum(map(len, keys)))))
-        self.weights, self.targets = np.concatenate(weights).tolist(), np.concatenate(targets).tolist()
-        self.failure, self.price = np.concatenate(failure).tolist(), np.concatenate(price).tolist()
-
-    def score(self, words: list[int]) -> float:
-        """Log-probability of a text, given as word numbers."""
-        state, total, arcs, size = 0, 0.0, self.arcs, self.words
-        for word in words:
-            while (arc := arcs.get(state * size + word)) is None:
-                total += self.price[state]
-                state = self.failure[state]
-            total += self.weights[arc]
-            state = self.targets[arc]
-        return total
+            state, suffix = counts[n - 1][numbers[n - 1][at - 1]], numbers[n - 1][at]
+            chance = (counts[n] + strength * chance[suffix]) / (state + strength)
+            failure = np.log10(strength / (state + strength))
+            step = np.where(counts[n] > 0, np.log10(chance), failure + step[suffix])
+            ends = numbers[n] >= 0
+            self.weights[ends] = step[numbers[n][ends]]
 
 
 def score_texts(
@@ -230,8 +211,7 @@ def score_texts(
         automaton, numbers = Automaton(ngrams, counts, total, vocabulary, strengths), ngrams[0][2]
         begins = np.cumsum(sizes) - sizes
         known = np.add.reduceat((counts[0][numbers] > 0).astype(np.int64), begins)
-        scores = [automaton.score(numbers[b : b + n].tolist()) for b, n in zip(begins, sizes)]
-        return known, np.add.reduceat(automaton.base[numbers], begins), scores
+        return known, np.add.reduceat(automaton.base[numbers], begins), np.add.reduceat(automaton.weights, begins)
 
     @F.pandas_udf("n_known array<long>, base_score array<double>, score array<double>")
     def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:

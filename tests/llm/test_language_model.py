@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import random
 import re
+import sys
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +67,30 @@ def test_nothing_to_learn_from(spark):
     got = language_model.score_texts(docs, F.lit(None).cast("boolean")).collect()
     assert sorted((r.doc_id, r.n_tokens, r.n_known, r.base_score, r.score) for r in got) == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]
     assert language_model.score_texts(docs.limit(0), F.lit(True)).collect() == []
+
+
+def test_no_python_step_for_each_word():
+    """Long texts are weighed by a fixed number of statements, not by a loop over their words."""
+
+    def statements(size):
+        lines = 0
+
+        def count(frame, event, _):
+            nonlocal lines
+            lines += event == "line"
+            return count
+
+        pick = np.random.default_rng(1)
+        words = pick.choice(pick.integers(0, 1 << 63, 50, np.uint64), size)
+        ngrams = language_model._ngrams(words, np.array([size]), 3)
+        counts = [np.bincount(numbers[numbers >= 0]).astype(float) for _, _, numbers in ngrams]
+        before = sys.gettrace()
+        sys.settrace(count)
+        try:
+            weights = language_model.Automaton(ngrams, counts, size, 50, (5.0, 2.0)).weights
+        finally:
+            sys.settrace(before)
+        assert len(weights) == size and (weights < 0).all()
+        return lines
+
+    assert statements(100) == statements(10_000)
