@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crawlscope.llm import exact_dedup, jobs, language_id, pii, similarity_join
 from crawlscope.llm.expressions import set_aside
-from crawlscope.llm.row_numbers import number_rows
+from crawlscope.llm.row_numbers import leave_out, number_rows
 from crawlscope.session import run_folder
 
 LEAST_SCORE = 0.5
@@ -42,7 +42,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     docs, names = set_aside(docs, "_row", "_id")
     numbered = number_rows(docs)
     linked = similarity_join.link_rows(numbered.withColumn("_id", F.col("_row")), n=5, percent=80, doc_id="_id", text="text")
-    return numbered.join(linked.where("component_id <> _row"), "_row", "left_anti").drop("_row").withColumnsRenamed(names)
+    return leave_out(numbered, linked.where("component_id <> _row")).drop("_row").withColumnsRenamed(names)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlscope.llm.expressions import set_aside
-from crawlscope.llm.row_numbers import number_rows
+from crawlscope.llm.row_numbers import leave_out, number_rows
 from crawlscope.session import ensure_checkpoint_dir
 
 RESULTS = ("keep_id", "group_size", "kept", "text_sha256")
@@ -33,20 +33,22 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 64):
         """Open the index in `folder`, or start one there. `buckets` is fixed once an index exists."""
-        self.spark = spark
+        self.spark, self.buckets = spark, int(buckets)
         self.table = f"digest_index_{uuid.uuid4().hex[:12]}"
         spark.sql(
             f"CREATE TABLE {self.table} (digest BINARY, keep_id BIGINT, keep_row BIGINT, batch STRING) USING PARQUET "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS LOCATION '{folder}'"
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{folder}'"
         )
 
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
     def add(self, groups: DataFrame, batch: str) -> None:
-        """Append the groups (`digest`, `keep_id`, `keep_row`) whose digest is new."""
+        """Append the groups (`digest`, `keep_id`, `keep_row`) whose digest is new, as one file a bucket."""
         new = groups.join(self.rows().hint("merge"), "digest", "left_anti")
-        new.select("digest", "keep_id", "keep_row", F.lit(batch).alias("batch")).write.insertInto(self.table)
+        # Otherwise each task would write a file for every bucket. Spark finds a row's bucket by this hash.
+        gathered = new.repartition(F.pmod(F.hash("digest"), F.lit(self.buckets)))
+        gathered.select("digest", "keep_id", "keep_row", F.lit(batch).alias("batch")).write.insertInto(self.table)
 
 
 def mark_duplicates(docs: DataFrame, index: DigestIndex, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -97,4 +99,4 @@ def drop_duplicates(docs: DataFrame, index: DigestIndex, doc_id: str = "doc_id",
     docs, names = set_aside(docs, "_row")
     numbered = number_rows(docs)
     dropped = _mark_rows(numbered.select("_row", doc_id, text), index, doc_id, text).where(~F.col("kept")).select("_row")
-    return numbered.join(dropped, "_row", "left_anti").drop("_row").withColumnsRenamed(names).select(*[F.col(f"`{c}`") for c in columns])
+    return leave_out(numbered, dropped).drop("_row").withColumnsRenamed(names).select(*[F.col(f"`{c}`") for c in columns])

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlscope.session import run_folder
+from crawlscope.session import ensure_checkpoint_dir, run_folder
 
 FILE_ROWS = 1 << 40  # more rows than a file can have
 BROADCAST_CHARS = 8 << 20  # of file paths that may go to every task
+BROADCAST_WORDS = 1 << 20  # each for up to 64 row numbers, that may go to every task
 STEPS = ("Project", "Filter", "SubqueryAlias", "View")
 
 
@@ -44,3 +45,21 @@ def number_rows(docs: DataFrame, name: str = "_row") -> DataFrame:
     placed = docs.select(*others, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
     number = (F.col("_file_number") * FILE_ROWS + F.col("_place")).alias(name)
     return placed.join(files, "_file").select(*others, number)
+
+
+def leave_out(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of `numbered` whose `_row` isn't in `dropped`.
+
+    The numbers to drop are packed as bits, 64 neighbours in a word. So they can
+    go to every task for tens of millions of rows, and no text is shuffled.
+    """
+    ensure_checkpoint_dir(numbered.sparkSession)
+
+    def bit(row: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), (row % 64).cast("int"))
+
+    words = dropped.groupBy(F.shiftright("_row", 6).alias("word")).agg(F.bit_or(bit(F.col("_row"))).alias("bits")).checkpoint()
+    if words.count() <= BROADCAST_WORDS:
+        words = F.broadcast(words)
+    row = numbered["_row"]
+    return numbered.join(words, (F.shiftright(row, 6) == words["word"]) & (words["bits"].bitwiseAND(bit(row)) != 0), "left_anti")

@@ -450,3 +450,28 @@ def test_empty_tables(spark):
     assert exact_dedup.mark_duplicates(none, exact_dedup.DigestIndex(spark, run_folder(spark, "none"))).count() == 0
     assert pii.find_personal_data(none).count() == 0 and not language_id.train(none.withColumn("lang", F.lit("x"))).languages
     assert toxicity.predict(none, toxicity.train(none.withColumn("bad", F.lit(1)), ["bad"])).count() == 0
+
+
+@pytest.mark.parametrize("words", [0, 1 << 20])
+def test_dropped_rows_are_left_out_without_moving_texts(spark, monkeypatch, words):
+    monkeypatch.setattr(row_numbers, "BROADCAST_WORDS", words)
+    docs = stored(spark, spark.range(1000).select("id", F.col("id").cast("string").alias("text")).repartition(3), "left-out")
+    numbered = row_numbers.number_rows(docs)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = row_numbers.leave_out(numbered, numbered.where("id % 3 = 0").select("_row"))
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.id for r in left.collect()) == [i for i in range(1000) if i % 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert ("SortMergeJoin" in plan) == (not words)
+
+
+def test_digest_index_has_one_file_a_bucket(spark):
+    folder = run_folder(spark, "bucket-files")
+    index = exact_dedup.DigestIndex(spark, folder, 4)
+    groups = spark.range(2000).select(F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("digest"), F.col("id").alias("keep_id"), F.col("id").alias("keep_row"))
+    index.add(groups.repartition(7), "first")
+    assert index.rows().select("_metadata.file_path").distinct().count() == 4
+    assert index.rows().count() == 2000
